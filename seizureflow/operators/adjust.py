@@ -147,7 +147,11 @@ def deduction_totals(weighted: DataFrame) -> DataFrame:
 
 
 def adjustment_audit(grid: DataFrame, totals: DataFrame) -> DataFrame:
-    """The grid with each deduction sum, their totals and the adjusted out (not clamped)."""
+    """The grid with each deduction sum, their totals and the adjusted out (not clamped).
+
+    The country id is kept as the last column so that reports of different
+    modes can be matched on it.
+    """
     joined = grid.join(totals, ["country_id", "year"], "left")
     filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint" if "sz" in c else "double")
               for c in SUM_COLUMNS}
@@ -160,7 +164,7 @@ def adjustment_audit(grid: DataFrame, totals: DataFrame) -> DataFrame:
         *SUM_COLUMNS,
         total_reduce.alias("total_reduce"), total_sz.alias("total_sz_reduce"),
         (F.col("wt_out") - total_reduce).alias("wt_out_adj"),
-        (F.col("sz_out") - total_sz).alias("sz_out_adj"))
+        (F.col("sz_out") - total_sz).alias("sz_out_adj"), "country_id")
 
 
 def adjusted_report(audit: DataFrame) -> DataFrame:
@@ -169,4 +173,5 @@ def adjusted_report(audit: DataFrame) -> DataFrame:
         "id", "ctry", "year", "sz_in", F.col("sz_out_adj").alias("sz_out"), "wt_in",
         F.col("wt_out_adj").alias("wt_out"),
         C.ratio(F.col("sz_in"), F.col("sz_out_adj")).alias("sz_flow"),
-        C.ratio(F.col("wt_in"), F.col("wt_out_adj")).alias("wt_flow"))
+        C.ratio(F.col("wt_in"), F.col("wt_out_adj")).alias("wt_flow"),
+        *[c for c in ("country_id",) if c in audit.columns])

@@ -48,7 +48,7 @@ def dual_origin_records(records: DataFrame) -> DataFrame:
             .agg(F.max(F.col("kind") == "raw").alias("has_raw"),
                  F.max(F.col("kind") == "worked").alias("has_worked"))
             .filter(F.col("has_raw") & F.col("has_worked")).select("seizure_id"))
-    return records.join(both, "seizure_id", "left_semi")
+    return records.join(both, "seizure_id", "left_semi").select(*records.columns)
 
 
 def origin_mismatch(records: DataFrame, quantities: DataFrame) -> DataFrame:

@@ -128,12 +128,22 @@ class ReportRun:
 
     # Results ---------------------------------------------------------------
     @cached_property
-    def audit(self) -> DataFrame:
+    def audit_by_country(self) -> DataFrame:
+        """The audit with the country id as an extra last column."""
         return adjust.adjustment_audit(self.grid, self.deduction_totals)
 
+    @cached_property
+    def report_by_country(self) -> DataFrame:
+        """The report with the country id as an extra last column."""
+        return adjust.adjusted_report(self.audit_by_country)
+
+    @cached_property
+    def audit(self) -> DataFrame:
+        return self.audit_by_country.drop("country_id")
+
     @cached_property
     def report(self) -> DataFrame:
-        return adjust.adjusted_report(self.audit)
+        return self.report_by_country.drop("country_id")
 
 
 def build_report(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE, mode: str = LE,
