@@ -16,6 +16,9 @@ from seizureflow.operators import adjust, inout, origins, quality, quantities, r
 from seizureflow.plans import analysis, report
 from seizureflow.plans.report import build_report
 from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE
+from seizureflow.session import work_dir
+from seizureflow.sinks import files, tables as published
+from seizureflow.sources.landing import load_seizure_tables as land_tables
 from seizureflow.sources.tables import load_tables, read_table
 
 # Share-size cutoff used by the threshold reports when none is given (kg of RIE).
@@ -256,8 +259,12 @@ def country_clusters(spark: SparkSession, location: str) -> DataFrame:
 # Data checks -----------------------------------------------------------------
 
 def seizure_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Check the seizure records, write the failing ones to a review table, return it."""
     t = load_tables(spark, location)
-    return quality.seizure_validation(_raw_seizures(spark, location), t.countries)
+    problems = quality.seizure_validation(_raw_seizures(spark, location), t.countries)
+    path = f"{work_dir(spark, 'review')}/seizure_problems"
+    quality.write_review_table(problems, _raw_seizures(spark, location), path)
+    return spark.read.parquet(path).select("id", "problem")
 
 
 def orphan_link_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -269,6 +276,50 @@ def key_violations(spark: SparkSession, location: str) -> DataFrame:
                                   ["ctry", "year"])
 
 
+# Outputs ---------------------------------------------------------------------
+
+def load_seizure_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Land the nine tables as typed tables under a fresh shared folder; counts per table."""
+    return land_tables(spark, location, work_dir(spark, "landed"))
+
+
+def write_report_csv(spark: SparkSession, location: str, mode: str = LE,
+                     size_min: float = 0.0) -> DataFrame:
+    """Write the report CSV (and, as always, its audit) and return the CSV read back."""
+    run = build_report(load_tables(spark, location), DEFAULT_SCOPE, mode, size_min)
+    out = work_dir(spark, "reports")
+    path = files.write_report_csv(run.report, out, run.stem)
+    files.write_audit_csv(run.audit, out, run.stem)
+    return files.read_report_csv(spark, path).orderBy("id")
+
+
+def write_audit_csv(spark: SparkSession, location: str, mode: str = LE,
+                    size_min: float = 0.0) -> DataFrame:
+    """Write the audit CSV of a run and return it read back."""
+    run = build_report(load_tables(spark, location), DEFAULT_SCOPE, mode, size_min)
+    path = files.write_audit_csv(run.audit, work_dir(spark, "reports"), run.stem)
+    return files.read_audit_csv(spark, path).orderBy("id")
+
+
+def publish_report_table(spark: SparkSession, location: str, mode: str = LE) -> DataFrame:
+    """Replace the mode's published table with the full-run report; returns the table."""
+    run = build_report(load_tables(spark, location), DEFAULT_SCOPE, mode, 0.0)
+    root = f"{work_dir(spark, 'published').rsplit('/', 1)[0]}/published"
+    return published.publish_report(spark, run.report, root, run.scope, mode, run.size_min)
+
+
+def year_matrix(spark: SparkSession, location: str, measure: str = "wt_out") -> DataFrame:
+    run = build_report(load_tables(spark, location), mode=LE)
+    return files.year_matrix(run.report, measure, run.years)
+
+
+def write_matrices(spark: SparkSession, location: str) -> DataFrame:
+    """Write the six matrices of the law-enforcement report; returns them read back."""
+    run = build_report(load_tables(spark, location), mode=LE)
+    path = files.write_matrices(run.report, run.years, work_dir(spark, "reports"), run.stem)
+    return files.read_matrices(spark, path, run.years)
+
+
 def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """All nine input tables by name, for interactive use."""
     return {name: read_table(spark, location, name) for name in schemas.INPUTS}

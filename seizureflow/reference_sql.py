@@ -474,4 +474,7 @@ def reference_sql() -> dict[str, str]:
         "seizure_validation": SEIZURE_VALIDATION_SQL,
         "orphan_link_rows": ORPHAN_LINK_ROWS_SQL,
         "key_violations": KEY_VIOLATIONS_SQL,
+        "write_report_csv": LE_REPORT_SQL,
+        "write_audit_csv": ADJUSTMENT_AUDIT_LE_SQL,
+        "publish_report_table": LE_REPORT_SQL,
     }

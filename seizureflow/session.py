@@ -8,6 +8,7 @@ intermediate results.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, set to a fresh local folder only in local mode.
+
+    A session on a cluster must name shared storage itself; only a
+    single-machine session (``local`` master) gets a folder of its own.
+    """
+    try:
+        return checkpoint_dir(spark)
+    except RuntimeError:
+        if not spark.sparkContext.master.startswith("local"):
+            raise
+    path = tempfile.mkdtemp(prefix="seizureflow-checkpoints-")
+    spark.sparkContext.setCheckpointDir(path)
+    spark.conf.set("spark.checkpoint.dir", path)
+    return checkpoint_dir(spark)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
