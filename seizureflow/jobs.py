@@ -323,3 +323,40 @@ def write_matrices(spark: SparkSession, location: str) -> DataFrame:
 def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """All nine input tables by name, for interactive use."""
     return {name: read_table(spark, location, name) for name in schemas.INPUTS}
+
+
+# Streams ---------------------------------------------------------------------
+
+def _table_source(location: str, name: str) -> tuple[str, str]:
+    """The folder of the input tables and the file name of one of them, as a stream source."""
+    return location.rstrip("/"), f"{schemas.INPUTS[name][0]}.parquet"
+
+
+def streaming_seizure_quantities(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the seizures table through the quantities job into a stored table."""
+    from seizureflow.streaming.quantities import stream_seizure_quantities
+
+    out = work_dir(spark, "stream-quantities")
+    return stream_seizure_quantities(spark, _table_source(location, "seizures"),
+                                     load_tables(spark, location).weight_model,
+                                     f"{out}/table", f"{out}/checkpoint")
+
+
+def streaming_in_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the seizures table into running in-totals per country and year."""
+    from seizureflow.streaming.quantities import stream_totals_in
+
+    out = work_dir(spark, "stream-totals")
+    return stream_totals_in(spark, _table_source(location, "seizures"),
+                            load_tables(spark, location).weight_model,
+                            f"{out}/table", f"{out}/checkpoint")
+
+
+def streaming_le_report(spark: SparkSession, location: str) -> DataFrame:
+    """Stream seizures and link rows and keep the law-enforcement report current."""
+    from seizureflow.streaming.report import STREAMED, stream_le_report
+
+    out = work_dir(spark, "stream-report")
+    sources = {name: _table_source(location, name) for name in STREAMED}
+    return stream_le_report(spark, sources, load_tables(spark, location), f"{out}/landed",
+                            f"{out}/report", f"{out}/checkpoint")

@@ -477,4 +477,7 @@ def reference_sql() -> dict[str, str]:
         "write_report_csv": LE_REPORT_SQL,
         "write_audit_csv": ADJUSTMENT_AUDIT_LE_SQL,
         "publish_report_table": LE_REPORT_SQL,
+        "streaming_seizure_quantities": SEIZURE_QUANTITIES_SQL,
+        "streaming_in_totals": TOTALS_IN_SQL,
+        "streaming_le_report": LE_REPORT_SQL,
     }
