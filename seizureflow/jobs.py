@@ -246,6 +246,11 @@ def approx_seizure_size_quantiles(spark: SparkSession, location: str) -> DataFra
     return analysis.approx_size_quantiles(build_report(load_tables(spark, location)).quantities)
 
 
+def recording_lag(spark: SparkSession, location: str) -> DataFrame:
+    """Eligible seizures per seizure year by years until recorded, with the share recorded so far."""
+    return analysis.recording_lag(build_report(load_tables(spark, location)).eligible)
+
+
 def weight_model_fit(spark: SparkSession, location: str) -> DataFrame:
     t = load_tables(spark, location)
     return analysis.weight_model_fit(t.seizures, t.weight_model, DEFAULT_SCOPE)

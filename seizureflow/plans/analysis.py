@@ -5,7 +5,7 @@ weight-model refits and country profiles.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,27 @@ def approx_size_quantiles(quantities: DataFrame, accuracy: int = QUANTILE_ACCURA
                  F.percentile_approx("rie", 0.9, accuracy).alias("p90")))
 
 
+def recording_lag(eligible: DataFrame) -> DataFrame:
+    """How long after the seizure year eligible seizures were recorded, per seizure year.
+
+    Records keep arriving for years after a seizure, so the latest years
+    of a report are incomplete. For each seizure year and lag (year of
+    recorded_at minus seizure year; negative for a mistyped future year),
+    n and rie are the count and RIE of the seizures recorded with that lag,
+    and share_recorded is the fraction of that year's seizures recorded
+    with this lag or less. The running sum is a window over the already
+    aggregated rows of one seizure year, a few dozen at most.
+    """
+    lag = (F.year(F.col("recorded_at")) - F.col("seizure_year")).alias("lag_years")
+    cells = (eligible.groupBy("seizure_year", lag)
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("rie").alias("rie")))
+    by_year = Window.partitionBy("seizure_year")
+    running = by_year.orderBy("lag_years").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cells.select(
+        "seizure_year", "lag_years", "n", "rie",
+        (F.sum("n").over(running) / F.sum("n").over(by_year)).alias("share_recorded"))
+
+
 def _term(x, y, x_power: int, year_power: int):
     return F.pow(x, F.lit(float(x_power))) * F.pow(y, F.lit(float(year_power)))
 

@@ -419,6 +419,15 @@ SELECT DISTINCT link_table, seizure_id, country_id, 'unknown_country' FROM links
 WHERE link_table <> 'transit_exemptions'
   AND NOT EXISTS (SELECT 1 FROM countries c WHERE c.id = l.country_id)"""
 
+RECORDING_LAG_SQL = _with("""
+SELECT seizure_year, lag_years, n, rie,
+       CAST(sum(n) OVER (PARTITION BY seizure_year ORDER BY lag_years) AS DOUBLE)
+         / sum(n) OVER (PARTITION BY seizure_year) AS share_recorded
+FROM (SELECT e.seizure_year, CAST(year(e.recorded_at) - e.seizure_year AS INTEGER) AS lag_years,
+             count(*) AS n, sum(q.rie) AS rie
+      FROM elig e JOIN quant q ON q.seizure_id = e.id
+      GROUP BY 1, 2)""")
+
 KEY_VIOLATIONS_SQL = _with("""
 SELECT ctry, year, count(*) AS n FROM report GROUP BY ctry, year
 HAVING ctry IS NULL OR year IS NULL OR count(*) > 1""")
@@ -474,6 +483,7 @@ def reference_sql() -> dict[str, str]:
         "seizure_validation": SEIZURE_VALIDATION_SQL,
         "orphan_link_rows": ORPHAN_LINK_ROWS_SQL,
         "key_violations": KEY_VIOLATIONS_SQL,
+        "recording_lag": RECORDING_LAG_SQL,
         "write_report_csv": LE_REPORT_SQL,
         "write_audit_csv": ADJUSTMENT_AUDIT_LE_SQL,
         "publish_report_table": LE_REPORT_SQL,

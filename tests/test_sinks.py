@@ -51,11 +51,18 @@ def test_rewrite_replaces(spark, tables, scratch_dir):
 
 def test_publish_refuses_partial_runs_and_replaces_whole(spark, tables, scratch_dir):
     run = build_report(tables)
+    name = published.table_name(LE)
+
+    def current():
+        return rows(spark.table(name)) if spark.catalog.tableExists(name) else None
+
+    before = current()
+    partial = build_report(tables, Scope(2000, 2100))
     with pytest.raises(published.PartialRunError):
-        published.publish_report(spark, run.report, scratch_dir, Scope(2000, 2100), LE, 0.0)
+        published.publish_report(spark, partial.report, scratch_dir, partial.scope, LE, 0.0)
     with pytest.raises(published.PartialRunError):
         published.publish_report(spark, run.report, scratch_dir, run.scope, LE, 20.0)
-    assert not spark.catalog.tableExists("szwt_le_inout")
+    assert current() == before
     first = published.publish_report(spark, run.report, scratch_dir, run.scope, LE)
     second = published.publish_report(spark, run.report, scratch_dir, run.scope, LE)
     assert_rows_equal(rows(second), rows(run.report))
