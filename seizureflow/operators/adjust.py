@@ -146,20 +146,17 @@ def deduction_totals(weighted: DataFrame) -> DataFrame:
                  total(worked, F.col("double"), "double").alias("raw_double")))
 
 
-def adjustment_audit(grid: DataFrame, totals: DataFrame) -> DataFrame:
-    """The grid with each deduction sum, their totals and the adjusted out (not clamped).
+def adjustment_audit(grid: DataFrame) -> DataFrame:
+    """The grid's totals with each deduction sum, their totals and the adjusted out (not clamped).
 
-    The country id is kept as the last column so that reports of different
-    modes can be matched on it.
+    ``grid`` carries id, country_id, year, code, the unadjusted totals and
+    the six deduction sums. The country id is kept as the last column so
+    that reports of different modes can be matched on it.
     """
-    joined = grid.join(totals, ["country_id", "year"], "left")
-    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint" if "sz" in c else "double")
-              for c in SUM_COLUMNS}
-    joined = joined.withColumns(filled)
     total_reduce = (F.col("raw_reduce") + F.col("wkd_reduce") + F.col("wkd_double")
                     + F.col("raw_double"))
     total_sz = F.col("raw_sz_reduce") + F.col("wkd_sz_reduce")
-    return joined.select(
+    return grid.select(
         "id", F.lower(F.col("code")).alias("ctry"), "year", "sz_in", "sz_out", "wt_in", "wt_out",
         *SUM_COLUMNS,
         total_reduce.alias("total_reduce"), total_sz.alias("total_sz_reduce"),

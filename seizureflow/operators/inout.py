@@ -47,32 +47,36 @@ def _year_array(years: list[int]):
     return F.array(*[F.lit(y) for y in years]) if years else F.array().cast("array<int>")
 
 
-def country_year_grid(universe: DataFrame, years: list[int], tin: DataFrame,
-                      tout: DataFrame) -> DataFrame:
-    """Every used country for every observed year with in and out totals, zeros for empty cells.
-
-    Each country row is expanded by the year list, so the grid is built
-    without a join between countries and years. Because the grid is the
-    full product, its row number (by year, then country id) is computed from
-    the year's position and the country's rank, without sorting the grid;
-    only the universe (one row per used country, the size of the country
-    dimension) is ranked.
+def country_year_grid(cells: DataFrame, years: list[int], countries: DataFrame) -> DataFrame:
+    """Every used country for every observed year with its cell values, zeros for empty cells.
+
+    ``cells`` holds the values per (country_id, year) present: the in and
+    out totals and any deduction sums; its countries are the grid's
+    countries. The cells are read once: they are gathered per country into
+    a map from year to values (at most one entry per year of the scope, so
+    its size is bounded), each country row is expanded by the year list and
+    looks its values up. The grid is thus built without a join between
+    countries and years, and its row number (by year, then country id) is
+    computed from the year's position and the country's rank, so only the
+    countries (the size of the country dimension) are ranked, never the grid.
     """
-    ranked = universe.select(
-        "country_id", "code",
+    values = [f for f in cells.schema.fields if f.name not in ("country_id", "year")]
+    per_country = cells.groupBy("country_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("year", F.struct(*[f.name for f in values])))).alias("_cells"))
+    labelled = per_country.join(
+        countries.select(F.col("id").alias("country_id"), "code", F.lit(True).alias("_known")),
+        "country_id", "left")
+    ranked = labelled.select(
+        "country_id", "_cells",
+        C.report_code(F.col("code"), F.col("_known").isNotNull()).alias("code"),
         (F.row_number().over(Window.orderBy("country_id")) - 1).alias("_cidx"),
         F.count(F.lit(1)).over(Window.partitionBy()).alias("_ncountries"))
     grid = ranked.select("*", F.posexplode(_year_array(years)).alias("_yidx", "year"))
-    grid = grid.withColumn(
-        "id", (F.col("_yidx") * F.col("_ncountries") + F.col("_cidx") + 1).cast("int"))
-    out = (grid.join(tin, ["country_id", "year"], "left")
-           .join(tout, ["country_id", "year"], "left"))
-    return out.select(
-        "id", "country_id", "year", "code",
-        F.coalesce("sz_in", F.lit(0)).cast("bigint").alias("sz_in"),
-        F.coalesce("sz_out", F.lit(0)).cast("bigint").alias("sz_out"),
-        F.coalesce("wt_in", F.lit(0.0)).alias("wt_in"),
-        F.coalesce("wt_out", F.lit(0.0)).alias("wt_out"))
+    cell = F.col("_cells")[F.col("year")]
+    return grid.select(
+        (F.col("_yidx") * F.col("_ncountries") + F.col("_cidx") + 1).cast("int").alias("id"),
+        "country_id", "year", "code",
+        *[F.coalesce(cell[f.name], F.lit(0).cast(f.dataType)).alias(f.name) for f in values])
 
 
 def grid_row_ids(grid: DataFrame) -> DataFrame:

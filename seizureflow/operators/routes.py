@@ -133,6 +133,11 @@ def country_universe(eligible: DataFrame, route_df: DataFrame, countries: DataFr
     ids = (eligible.select(F.col("discovered_country_id").alias("country_id"))
            .filter(F.col("country_id").isNotNull())
            .unionByName(route_df.select("country_id")).distinct())
+    return label_universe(ids, countries)
+
+
+def label_universe(ids: DataFrame, countries: DataFrame) -> DataFrame:
+    """Distinct country ids with their report code: 'NA' for a NULL code, NULL if unknown."""
     dims = countries.select(F.col("id").alias("country_id"), "code", F.lit(True).alias("_known"))
     return ids.join(dims, "country_id", "left").select(
         "country_id", C.report_code(F.col("code"), F.col("_known").isNotNull()).alias("code"))

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seizureflow.operators import adjust, inout, origins, quantities, routes
+from seizureflow.operators import adjust, facts, inout, origins, quantities, routes
 from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE, Scope, check_mode
 from seizureflow.sources.tables import SeizureTables
 
@@ -40,12 +40,19 @@ class ReportRun:
     scope: Scope = DEFAULT_SCOPE
     mode: str = LE
     size_min: float = 0.0
+    # Extra share-size cutoffs computed in the same pass (see `report_for`).
+    sweep: tuple[float, ...] = ()
 
     def __post_init__(self) -> None:
         check_mode(self.mode)
-        if self.size_min < 0:
+        if self.size_min < 0 or any(v < 0 for v in self.sweep):
             raise ValueError("size_min must not be negative")
 
+    @property
+    def cutoffs(self) -> tuple[float, ...]:
+        """The run's size_min followed by the sweep's cutoffs."""
+        return (float(self.size_min), *(float(v) for v in self.sweep))
+
     @property
     def stem(self) -> str:
         return report_stem(self.scope, self.mode, self.size_min)
@@ -86,10 +93,21 @@ class ReportRun:
     def years(self) -> list[int]:
         return inout.observed_years(self.eligible, self.scope)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """One row per (eligible seizure, country) with roles and deduction candidates."""
+        return facts.pair_facts(self.eligible, self.tables, self.mode, self.cutoffs, self.scope)
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """In, out and every cutoff's deduction sums per (country_id, year) present."""
+        return facts.country_year_cells(
+            facts.contributions(self.pairs, self.mode, len(self.cutoffs)))
+
     @cached_property
     def grid(self) -> DataFrame:
-        """Numbered country-year grid with unadjusted totals and the country code."""
-        return inout.country_year_grid(self.universe, self.years, self.totals_in, self.totals_out)
+        """Numbered country-year grid with unadjusted totals, deduction sums and the code."""
+        return inout.country_year_grid(self.cells, self.years, self.tables.countries)
 
     @cached_property
     def unadjusted(self) -> DataFrame:
@@ -127,15 +145,24 @@ class ReportRun:
         return adjust.deduction_totals(self.weighted)
 
     # Results ---------------------------------------------------------------
+    def audit_for(self, i: int = 0) -> DataFrame:
+        """The audit of the i-th cutoff (0 is size_min), with the country id as last column."""
+        return adjust.adjustment_audit(self.grid.select(
+            "id", "country_id", "year", "code", *facts.TOTAL_COLUMNS, *facts.cutoff_columns(i)))
+
+    def report_for(self, i: int = 0) -> DataFrame:
+        """The report of the i-th cutoff (0 is size_min), with the country id as last column."""
+        return adjust.adjusted_report(self.audit_for(i))
+
     @cached_property
     def audit_by_country(self) -> DataFrame:
         """The audit with the country id as an extra last column."""
-        return adjust.adjustment_audit(self.grid, self.deduction_totals)
+        return self.audit_for(0)
 
     @cached_property
     def report_by_country(self) -> DataFrame:
         """The report with the country id as an extra last column."""
-        return adjust.adjusted_report(self.audit_by_country)
+        return self.report_for(0)
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -147,8 +174,8 @@ class ReportRun:
 
 
 def build_report(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE, mode: str = LE,
-                 size_min: float = 0.0) -> ReportRun:
-    return ReportRun(tables, scope, mode, float(size_min))
+                 size_min: float = 0.0, sweep: tuple[float, ...] = ()) -> ReportRun:
+    return ReportRun(tables, scope, mode, float(size_min), tuple(sweep))
 
 
 def le_report(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -171,17 +198,16 @@ def threshold_sweep(tables: SeizureTables, size_mins=(0, 10, 50, 100, 500),
                     scope: Scope = DEFAULT_SCOPE, mode: str = LE) -> DataFrame:
     """Reports for several cutoffs stacked, tagged with size_min.
 
-    The unadjusted grid does not depend on the cutoff, so it is built once
-    and shared; only the deductions are recomputed per cutoff.
+    All cutoffs are computed in one pass: the per-pair deduction candidates
+    and the country-year sums carry one set of columns per cutoff, and each
+    stacked report selects its own set from the same grid.
     """
-    base = build_report(tables, scope, mode, 0.0)
+    values = [float(v) for v in size_mins]
+    if not values:
+        raise ValueError("size_mins must not be empty")
+    run = build_report(tables, scope, mode, values[0], sweep=tuple(values[1:]))
     out = None
-    for size_min in size_mins:
-        run = build_report(tables, scope, mode, size_min)
-        # Share the cutoff-free stages so the plan repeats only the deductions.
-        for name in ("eligible", "route", "implicated", "totals_in", "totals_out", "universe",
-                     "years", "grid", "origin_rows", "shares"):
-            setattr(run, name, getattr(base, name))
-        part = run.report.select(F.lit(float(size_min)).alias("size_min"), "*")
+    for i, size_min in enumerate(values):
+        part = run.report_for(i).drop("country_id").select(F.lit(size_min).alias("size_min"), "*")
         out = part if out is None else out.unionByName(part)
     return out
