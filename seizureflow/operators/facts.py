@@ -101,11 +101,11 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, mode: str = LE,
     # Spark shuffles the seizures to match or broadcasts them, and lets the
     # aggregations and the window below run without another shuffle.
     keyed = keyed_rows(tables, mode, scope).repartition("seizure_id")
-    joined = keyed.join(seizure_cols, "seizure_id")
-    keys = ["seizure_id", "country_id", *SEIZURE_COLUMNS]
-    # Repeated rows (same seizure, country, role and share) collapse here and
-    # keep their number, which the mismatch multiplicity needs.
-    distinct_rows = joined.groupBy(*keys, "role", "proportion").agg(F.count(F.lit(1)).alias("n"))
+    # Repeated rows (same seizure, country, role and share) collapse before
+    # the join and keep their number, which the mismatch multiplicity needs.
+    distinct_rows = (keyed.groupBy("seizure_id", "country_id", "role", "proportion")
+                     .agg(F.count(F.lit(1)).alias("n"))
+                     .join(seizure_cols, "seizure_id"))
     role = F.col("role")
 
     def has(name: str) -> Column:
@@ -118,13 +118,17 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, mode: str = LE,
             sums += [F.coalesce(F.sum(F.when(split, weight)), F.lit(0.0)).alias(f"{prefix}_red_{i}"),
                      F.coalesce(F.sum(F.when(split, count)), F.lit(0)).alias(f"{prefix}_sz_{i}"),
                      F.count(F.when(split, F.lit(1))).alias(f"{prefix}_cnt_{i}")]
-    pairs = distinct_rows.groupBy(*keys).agg(
+    pairs = distinct_rows.groupBy("seizure_id", "country_id").agg(
+        # Seizure columns depend on the seizure alone, so any row's value will do.
+        *[F.first(c).alias(c) for c in SEIZURE_COLUMNS],
         has("discoverer").alias("is_discoverer"), has("general").alias("is_general"),
         has("export").alias("is_export"), has("transit").alias("is_transit"),
         has("destination").alias("is_destination"), has("exempt").alias("_exempt"),
         F.coalesce(F.sum(F.when(role == "raw", F.col("n"))), F.lit(0)).alias("n_raw"),
         F.coalesce(F.sum(F.when(role == "worked", F.col("n"))), F.lit(0)).alias("n_wkd"),
         *sums)
+    # Seizure-wide flags: a window over the seizure id, which the rows are
+    # already partitioned by, so it needs a sort but no shuffle.
     seizure = Window.partitionBy("seizure_id")
     return pairs.select(
         "*",

@@ -43,35 +43,51 @@ def observed_years(quantities: DataFrame, scope: Scope) -> list[int]:
     return years
 
 
-def _year_array(years: list[int]):
-    return F.array(*[F.lit(y) for y in years]) if years else F.array().cast("array<int>")
+def year_set(quantities: DataFrame) -> DataFrame:
+    """One row holding the sorted distinct years of eligible seizures as ``years``.
+
+    Each task sends at most one year per year of the scope, so the set stays
+    small however many seizures there are.
+    """
+    return quantities.agg(F.array_sort(F.collect_set("seizure_year")).alias("years"))
 
 
-def country_year_grid(cells: DataFrame, years: list[int], countries: DataFrame) -> DataFrame:
+def country_year_grid(cells: DataFrame, years: DataFrame, countries: DataFrame) -> DataFrame:
     """Every used country for every observed year with its cell values, zeros for empty cells.
 
     ``cells`` holds the values per (country_id, year) present: the in and
     out totals and any deduction sums; its countries are the grid's
-    countries. The cells are read once: they are gathered per country into
-    a map from year to values (at most one entry per year of the scope, so
-    its size is bounded), each country row is expanded by the year list and
-    looks its values up. The grid is thus built without a join between
-    countries and years, and its row number (by year, then country id) is
-    computed from the year's position and the country's rank, so only the
-    countries (the size of the country dimension) are ranked, never the grid.
+    countries. ``years`` is the one-row result of `year_set`. The cells are
+    read once: they are gathered per country into a map from year to values
+    (at most one entry per year of the scope, so its size is bounded); the
+    year list reaches every country row through a window over the country
+    rows, which are as many as the country dimension; each country row is
+    then expanded by the year list and looks its values up. No join between
+    countries and years is needed, and the row number (by year, then
+    country id) comes from the year's position and the country's rank, so
+    the grid itself is never sorted.
     """
     values = [f for f in cells.schema.fields if f.name not in ("country_id", "year")]
     per_country = cells.groupBy("country_id").agg(F.map_from_entries(F.collect_list(
         F.struct("year", F.struct(*[f.name for f in values])))).alias("_cells"))
     labelled = per_country.join(
         countries.select(F.col("id").alias("country_id"), "code", F.lit(True).alias("_known")),
-        "country_id", "left")
-    ranked = labelled.select(
-        "country_id", "_cells",
-        C.report_code(F.col("code"), F.col("_known").isNotNull()).alias("code"),
+        "country_id", "left").select(
+        "country_id", "_cells", C.report_code(F.col("code"), F.col("_known").isNotNull()).alias("code"),
+        F.lit(None).cast("array<int>").alias("_years"))
+    year_row = years.select(F.lit(None).cast(labelled.schema["country_id"].dataType).alias("country_id"),
+                            F.lit(None).cast(labelled.schema["_cells"].dataType).alias("_cells"),
+                            F.lit(None).cast("string").alias("code"),
+                            F.col("years").cast("array<int>").alias("_years"))
+    everything = Window.partitionBy()
+    countries_with_years = (labelled.unionByName(year_row)
+                            .withColumn("_all_years", F.max("_years").over(everything))
+                            .filter(F.col("_years").isNull()))
+    ranked = countries_with_years.select(
+        "country_id", "_cells", "code", "_all_years",
         (F.row_number().over(Window.orderBy("country_id")) - 1).alias("_cidx"),
-        F.count(F.lit(1)).over(Window.partitionBy()).alias("_ncountries"))
-    grid = ranked.select("*", F.posexplode(_year_array(years)).alias("_yidx", "year"))
+        F.count(F.lit(1)).over(everything).alias("_ncountries"))
+    grid = ranked.select("*", F.posexplode("_all_years").alias("_yidx", "year"))
     cell = F.col("_cells")[F.col("year")]
     return grid.select(
         (F.col("_yidx") * F.col("_ncountries") + F.col("_cidx") + 1).cast("int").alias("id"),

@@ -107,7 +107,8 @@ class ReportRun:
     @cached_property
     def grid(self) -> DataFrame:
         """Numbered country-year grid with unadjusted totals, deduction sums and the code."""
-        return inout.country_year_grid(self.cells, self.years, self.tables.countries)
+        return inout.country_year_grid(self.cells, inout.year_set(self.eligible),
+                                       self.tables.countries)
 
     @cached_property
     def unadjusted(self) -> DataFrame:
