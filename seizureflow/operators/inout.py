@@ -87,12 +87,16 @@ def country_year_grid(cells: DataFrame, years: DataFrame, countries: DataFrame)
         "country_id", "_cells", "code", "_all_years",
         (F.row_number().over(Window.orderBy("country_id")) - 1).alias("_cidx"),
         F.count(F.lit(1)).over(everything).alias("_ncountries"))
-    grid = ranked.select("*", F.posexplode("_all_years").alias("_yidx", "year"))
-    cell = F.col("_cells")[F.col("year")]
-    return grid.select(
+    grid = ranked.select(
+        "country_id", "code", "_cidx", "_ncountries", "_cells",
+        F.posexplode("_all_years").alias("_yidx", "year"))
+    # One map lookup per grid row; the values are then read from its struct.
+    looked_up = grid.select(
         (F.col("_yidx") * F.col("_ncountries") + F.col("_cidx") + 1).cast("int").alias("id"),
-        "country_id", "year", "code",
-        *[F.coalesce(cell[f.name], F.lit(0).cast(f.dataType)).alias(f.name) for f in values])
+        "country_id", "year", "code", F.col("_cells")[F.col("year")].alias("_cell"))
+    return looked_up.select(
+        "id", "country_id", "year", "code",
+        *[F.coalesce(F.col("_cell")[f.name], F.lit(0).cast(f.dataType)).alias(f.name) for f in values])
 
 
 def grid_row_ids(grid: DataFrame) -> DataFrame:
