@@ -9,7 +9,7 @@ kind's RIE as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seizureflow.functions import columns as C
@@ -146,6 +146,14 @@ def deduction_totals(weighted: DataFrame) -> DataFrame:
                  total(worked, F.col("double"), "double").alias("raw_double")))
 
 
+def reduce_totals(name: str = "{}") -> tuple[Column, Column]:
+    """Total weight and count deducted, from the six sums whose names follow ``name``."""
+    def c(sum_name: str) -> Column:
+        return F.col(name.format(sum_name))
+    return (c("raw_reduce") + c("wkd_reduce") + c("wkd_double") + c("raw_double"),
+            c("raw_sz_reduce") + c("wkd_sz_reduce"))
+
+
 def adjustment_audit(grid: DataFrame) -> DataFrame:
     """The grid's totals with each deduction sum, their totals and the adjusted out (not clamped).
 
@@ -153,9 +161,7 @@ def adjustment_audit(grid: DataFrame) -> DataFrame:
     the six deduction sums. The country id is kept as the last column so
     that reports of different modes can be matched on it.
     """
-    total_reduce = (F.col("raw_reduce") + F.col("wkd_reduce") + F.col("wkd_double")
-                    + F.col("raw_double"))
-    total_sz = F.col("raw_sz_reduce") + F.col("wkd_sz_reduce")
+    total_reduce, total_sz = reduce_totals()
     return grid.select(
         "id", F.lower(F.col("code")).alias("ctry"), "year", "sz_in", "sz_out", "wt_in", "wt_out",
         *SUM_COLUMNS,

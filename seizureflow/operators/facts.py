@@ -13,9 +13,9 @@ country-year sum that yields in, out and the six deduction sums at once.
 The stacked rows are the five link tables, one "discoverer" and one
 "destination" row per eligible seizure (so that a seizure without link rows
 still counts for its discoverer, and a destination-only country still
-appears in the grid) and, in law-enforcement mode, one "exempt" row per
-exempt seizure. Transit rows without an opportunity to seize are dropped
-at the scan.
+appears in the grid) and one "exempt" row per exempt seizure. Transit rows
+without an opportunity to seize are dropped at the scan. These facts hold
+for both accounting modes, which differ only in how they are read.
 """
 
 from __future__ import annotations
@@ -42,9 +42,8 @@ def _rows(df: DataFrame, role: str, with_share: bool = False,
         (F.col("proportion") if with_share else F.lit(None).cast("double")).alias("proportion"))
 
 
-def keyed_rows(tables: SeizureTables, mode: str = LE, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def keyed_rows(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """All rows keyed on a seizure as (seizure_id, country_id, role, proportion), repeats kept."""
-    check_mode(mode)
     seizures = tables.seizures.filter(C.in_scope(scope) & C.is_quantified()).select(
         F.col("id").alias("seizure_id"),
         F.explode(F.array(
@@ -60,9 +59,8 @@ def keyed_rows(tables: SeizureTables, mode: str = LE, scope: Scope = DEFAULT_SCO
         _rows(tables.worked_origins, "worked", with_share=True),
         _rows(tables.exports, "export"),
         _rows(tables.transits.filter(F.col("seizure_opportunity")), "transit"),
+        _rows(tables.transit_exemptions, "exempt", country=F.lit(None).cast("int")),
     ]
-    if mode == LE:
-        parts.append(_rows(tables.transit_exemptions, "exempt", country=F.lit(None).cast("int")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -84,8 +82,8 @@ def _share_terms(kind: str, kind_rie: Column, size_min: float) -> tuple[Column,
     return split, weight, count
 
 
-def pair_facts(eligible: DataFrame, tables: SeizureTables, mode: str = LE,
-               size_mins: tuple[float, ...] = (0.0,), scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[float, ...] = (0.0,),
+               scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row per (eligible seizure, country) with the country's roles and deduction candidates.
 
     Columns: the seizure's id, country_id, the seizure columns, role flags
@@ -94,13 +92,14 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, mode: str = LE,
     has_wkd and exempt, and for the i-th cutoff in ``size_mins`` the sums
     over the distinct split-origin rows of each kind: raw_red_i, raw_sz_i,
     raw_cnt_i, wkd_red_i, wkd_sz_i and wkd_cnt_i. Several cutoffs share one
-    pass over the data.
+    pass over the data. The facts do not depend on the accounting mode;
+    `contributions` reads them for one mode or both.
     """
     seizure_cols = eligible.select("seizure_id", *SEIZURE_COLUMNS)
     # Hash partitioning the keyed rows by seizure id serves the join whether
     # Spark shuffles the seizures to match or broadcasts them, and lets the
     # aggregations and the window below run without another shuffle.
-    keyed = keyed_rows(tables, mode, scope).repartition("seizure_id")
+    keyed = keyed_rows(tables, scope).repartition("seizure_id")
     # Repeated rows (same seizure, country, role and share) collapse before
     # the join and keep their number, which the mismatch multiplicity needs.
     distinct_rows = (keyed.groupBy("seizure_id", "country_id", "role", "proportion")
@@ -137,24 +136,31 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, mode: str = LE,
         F.max("_exempt").over(seizure).alias("exempt")).drop("_exempt")
 
 
-def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1) -> DataFrame:
-    """What each (seizure, country) pair adds to its country's cell in the seizure's year.
+def _in_columns() -> tuple[Column, list[Column]]:
+    """Whether a pair is the seizure's known discoverer, and what it adds to in."""
+    is_in = F.col("is_discoverer") & F.col("discovered_country_id").isNotNull()
+    return is_in, [F.when(is_in, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("sz_in"),
+                   F.when(is_in, F.col("rie")).otherwise(F.lit(0.0)).alias("wt_in")]
 
-    A pair on the route adds the seizure once to out; the discoverer adds
-    it to in; an exclusive split origin adds its deductions, each taken as
-    often as the seizure lists mismatched origin rows for it. Pairs that
-    add nothing but presence (a destination in law-enforcement mode) keep
-    a zero row so that their country is part of the grid.
+
+def _mode_columns(mode: str, n_cutoffs: int, prefix: str = "") -> tuple[Column, list[Column]]:
+    """Whether a pair puts its country in the mode's grid, and what it adds to out and deductions.
+
+    In law-enforcement mode a transit of an exempt seizure counts for
+    nothing and the destination is off the route; in trade mode every
+    transit with an opportunity counts and the destination is on the route
+    and shielded from deductions. The destination puts its country in the
+    grid in both modes.
     """
     check_mode(mode)
     country, disc = F.col("country_id"), F.col("discovered_country_id")
     not_disc = C.differs(country, disc)
-    counted_transit = F.col("is_transit") & ~F.col("exempt")
+    transit = F.col("is_transit") & ~F.col("exempt") if mode == LE else F.col("is_transit")
     linked = (F.col("is_general") | (F.col("n_raw") > 0) | (F.col("n_wkd") > 0)
-              | F.col("is_export") | counted_transit)
-    on_route = linked | F.col("is_destination") if mode == TRADE else linked
+              | F.col("is_export") | transit)
     present = (linked | F.col("is_destination")) & not_disc
-    shielded = F.col("is_export") | counted_transit
+    out = ((linked | F.col("is_destination")) if mode == TRADE else linked) & not_disc
+    shielded = F.col("is_export") | transit
     if mode == TRADE:
         shielded = shielded | F.col("is_destination")
     exclusive = disc.isNotNull() & not_disc & ~shielded
@@ -163,28 +169,54 @@ def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1) -> DataF
     m_raw = F.when(F.col("has_wkd") & (F.col("n_wkd") == 0), F.col("n_raw")).otherwise(F.lit(0))
     m_wkd = F.when(F.col("has_raw") & (F.col("n_raw") == 0), F.col("n_wkd")).otherwise(F.lit(0))
     mult_raw, mult_wkd = F.greatest(m_raw, F.lit(1)), F.greatest(m_wkd, F.lit(1))
-    is_in = F.col("is_discoverer") & disc.isNotNull()
-    out = on_route & not_disc
 
-    def taken(value: Column, dtype: str) -> Column:
-        return F.when(exclusive, value).otherwise(F.lit(0)).cast(dtype)
+    def taken(value: Column, dtype: str, name: str) -> Column:
+        return F.when(exclusive, value).otherwise(F.lit(0)).cast(dtype).alias(prefix + name)
 
-    deductions = []
+    cols = [F.when(out, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias(prefix + "sz_out"),
+            F.when(out, F.col("rie")).otherwise(F.lit(0.0)).alias(prefix + "wt_out")]
     for i in range(n_cutoffs):
-        deductions += [
-            taken(F.col(f"raw_red_{i}") * mult_raw, "double").alias(f"raw_reduce_{i}"),
-            taken(F.col(f"raw_sz_{i}") * mult_raw, "bigint").alias(f"raw_sz_reduce_{i}"),
-            taken(F.col(f"wkd_red_{i}") * mult_wkd, "double").alias(f"wkd_reduce_{i}"),
-            taken(F.col(f"wkd_sz_{i}") * mult_wkd, "bigint").alias(f"wkd_sz_reduce_{i}"),
-            taken(F.col("rie_wkd") * m_raw * F.col(f"raw_cnt_{i}"), "double").alias(f"wkd_double_{i}"),
-            taken(F.col("rie_raw") * m_wkd * F.col(f"wkd_cnt_{i}"), "double").alias(f"raw_double_{i}")]
+        cols += [
+            taken(F.col(f"raw_red_{i}") * mult_raw, "double", f"raw_reduce_{i}"),
+            taken(F.col(f"raw_sz_{i}") * mult_raw, "bigint", f"raw_sz_reduce_{i}"),
+            taken(F.col(f"wkd_red_{i}") * mult_wkd, "double", f"wkd_reduce_{i}"),
+            taken(F.col(f"wkd_sz_{i}") * mult_wkd, "bigint", f"wkd_sz_reduce_{i}"),
+            taken(F.col("rie_wkd") * m_raw * F.col(f"raw_cnt_{i}"), "double", f"wkd_double_{i}"),
+            taken(F.col("rie_raw") * m_wkd * F.col(f"wkd_cnt_{i}"), "double", f"raw_double_{i}")]
+    return present, cols
+
+
+def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1) -> DataFrame:
+    """What each (seizure, country) pair adds to its country's cell in the seizure's year.
+
+    A pair on the route adds the seizure once to out; the discoverer adds
+    it to in; an exclusive split origin adds its deductions, each taken as
+    often as the seizure lists mismatched origin rows for it. Pairs that
+    add nothing but presence (a destination in law-enforcement mode) keep
+    a zero row so that their country is part of the grid.
+    """
+    is_in, in_cols = _in_columns()
+    present, cols = _mode_columns(mode, n_cutoffs)
     return pairs.filter(present | is_in).select(
-        "country_id", F.col("seizure_year").alias("year"),
-        F.when(is_in, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("sz_in"),
-        F.when(out, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("sz_out"),
-        F.when(is_in, F.col("rie")).otherwise(F.lit(0.0)).alias("wt_in"),
-        F.when(out, F.col("rie")).otherwise(F.lit(0.0)).alias("wt_out"),
-        *deductions)
+        "country_id", F.col("seizure_year").alias("year"), *in_cols, *cols)
+
+
+def both_modes_contributions(pairs: DataFrame) -> DataFrame:
+    """Contributions of each pair under both accounting modes, side by side, in one pass.
+
+    Columns: country_id, year, sz_in, wt_in, le_presence (1 where the pair
+    puts its country in the law-enforcement grid), then sz_out, wt_out and
+    the six deduction sums of cutoff 0 prefixed ``le_`` and ``trade_``.
+    Every pair in the law-enforcement grid is in the trade grid too, so the
+    rows are those of the trade grid.
+    """
+    is_in, in_cols = _in_columns()
+    le_present, le_cols = _mode_columns(LE, 1, "le_")
+    trade_present, trade_cols = _mode_columns(TRADE, 1, "trade_")
+    return pairs.filter(trade_present | is_in).select(
+        "country_id", F.col("seizure_year").alias("year"), *in_cols,
+        F.when(le_present | is_in, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("le_presence"),
+        *le_cols, *trade_cols)
 
 
 def country_year_cells(contrib: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seizureflow.operators import adjust, facts, inout
 from seizureflow.operators.quantities import KINDS, model_terms
 from seizureflow.plans.report import build_report
 from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE, Scope
@@ -24,16 +25,26 @@ QUANTILE_ACCURACY = 10_000
 def mode_comparison(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Adjusted out totals of both accounting modes side by side, on the trade grid.
 
-    Cells are matched on country id and year. The law-enforcement columns
-    are NULL where its grid lacks the cell.
+    Both modes are read from one set of seizure-and-country facts and summed
+    in one country-year aggregation. Cells are matched on country id and
+    year; the law-enforcement columns are NULL for a country outside its
+    grid (the trade grid holds every country of the law-enforcement one).
     """
-    le = build_report(tables, scope, LE).report_by_country.select(
-        "country_id", "year", F.col("sz_out").alias("le_sz_out"), F.col("wt_out").alias("le_wt_out"))
-    trade = build_report(tables, scope, TRADE).report_by_country.select(
-        "country_id", "year", F.col("sz_out").alias("trade_sz_out"),
-        F.col("wt_out").alias("trade_wt_out"))
-    return trade.join(le, ["country_id", "year"], "left").select(
-        "country_id", "year", "le_sz_out", "le_wt_out", "trade_sz_out", "trade_wt_out")
+    run = build_report(tables, scope, TRADE)
+    cells = facts.country_year_cells(facts.both_modes_contributions(run.pairs))
+    grid = inout.country_year_grid(cells, inout.year_set(run.eligible), tables.countries)
+    in_le_grid = F.max(F.col("le_presence") > 0).over(Window.partitionBy("country_id"))
+    adjusted = {}
+    for mode in ("le", "trade"):
+        total_reduce, total_sz = adjust.reduce_totals(f"{mode}_{{}}_0")
+        adjusted[f"{mode}_sz_out"] = F.col(f"{mode}_sz_out") - total_sz
+        adjusted[f"{mode}_wt_out"] = F.col(f"{mode}_wt_out") - total_reduce
+    return grid.select(
+        "country_id", "year",
+        F.when(in_le_grid, adjusted["le_sz_out"]).cast("bigint").alias("le_sz_out"),
+        F.when(in_le_grid, adjusted["le_wt_out"]).alias("le_wt_out"),
+        adjusted["trade_sz_out"].cast("bigint").alias("trade_sz_out"),
+        adjusted["trade_wt_out"].alias("trade_wt_out"))
 
 
 def asof_report(tables: SeizureTables, as_of: str, scope: Scope = DEFAULT_SCOPE,

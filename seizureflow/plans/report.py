@@ -96,7 +96,7 @@ class ReportRun:
     @cached_property
     def pairs(self) -> DataFrame:
         """One row per (eligible seizure, country) with roles and deduction candidates."""
-        return facts.pair_facts(self.eligible, self.tables, self.mode, self.cutoffs, self.scope)
+        return facts.pair_facts(self.eligible, self.tables, self.cutoffs, self.scope)
 
     @cached_property
     def cells(self) -> DataFrame:

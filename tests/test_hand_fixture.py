@@ -59,3 +59,22 @@ def test_audit_matches_report(tables):
     for r in run.report.collect():
         assert audit[r.id].wt_out_adj == r.wt_out
         assert audit[r.id].sz_out_adj == r.sz_out
+
+
+def test_mode_comparison_matches_both_reports(tables):
+    from seizureflow.plans.analysis import mode_comparison
+
+    le = {(r.country_id, r.year): r
+          for r in build_report(tables, mode=LE).report_by_country.collect()}
+    trade = {(r.country_id, r.year): r
+             for r in build_report(tables, mode=TRADE).report_by_country.collect()}
+    got = {(r.country_id, r.year): r for r in mode_comparison(tables).collect()}
+    assert set(got) == set(trade)
+    assert len(le) < len(trade)
+    for key, row in got.items():
+        assert (row.trade_sz_out, row.trade_wt_out) == pytest.approx(
+            (trade[key].sz_out, trade[key].wt_out))
+        if key in le:
+            assert (row.le_sz_out, row.le_wt_out) == pytest.approx((le[key].sz_out, le[key].wt_out))
+        else:
+            assert row.le_sz_out is None and row.le_wt_out is None
