@@ -364,4 +364,4 @@ def streaming_le_report(spark: SparkSession, location: str) -> DataFrame:
     out = work_dir(spark, "stream-report")
     sources = {name: _table_source(location, name) for name in STREAMED}
     return stream_le_report(spark, sources, load_tables(spark, location), f"{out}/landed",
-                            f"{out}/report", f"{out}/checkpoint")
+                            f"{out}/report", f"{out}/checkpoint", state_dir=f"{out}/state")
