@@ -2,8 +2,12 @@
 
 `build_report` takes the scope, accounting mode and share-size threshold
 once and wires every stage from them, so no two stages can disagree. All
-frames are lazy; only the observed years (bounded by the scope) reach the
-driver while the plan is built.
+frames are lazy; only the weight-model terms reach the driver while the
+plan is built. The report, its audit and the unadjusted grid come from the
+seizure-and-country facts (`operators.facts`) in one seizure-keyed join and
+one country-year aggregation; the per-stage properties (route, shares,
+deductions, ...) expose each intermediate result of the same rules for
+inspection and for the jobs that list them.
 
 Law-enforcement mode ("le") leaves the destination out of the route and
 ignores the transits of exempt seizures; trade mode counts the destination
@@ -91,6 +95,7 @@ class ReportRun:
 
     @cached_property
     def years(self) -> list[int]:
+        """Observed years as a list, for callers that need them as columns (year matrices)."""
         return inout.observed_years(self.eligible, self.scope)
 
     @cached_property
