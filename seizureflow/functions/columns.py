@@ -24,9 +24,15 @@ def is_quantified(prefix: str = "") -> Column:
 
 
 def in_scope(scope: Scope, year: str = "seizure_year", status: str = "status_id") -> Column:
-    """Inclusive year range and minimum status; a NULL year or status is out of scope."""
-    return F.coalesce(F.col(year).between(scope.year_from, scope.year_to)
-                      & (F.col(status) >= scope.status_min), F.lit(False))
+    """Filter for the inclusive year range and minimum status.
+
+    A NULL year or status makes the predicate NULL, which a filter treats
+    as false, so such seizures are out of scope. The plain comparisons are
+    pushed down to the Parquet reader, which skips row groups outside the
+    scope by their statistics. Use it in filters only.
+    """
+    return (F.col(year) >= scope.year_from) & (F.col(year) <= scope.year_to) & (
+        F.col(status) >= scope.status_min)
 
 
 def not_nan(col: Column) -> Column:

@@ -154,15 +154,17 @@ def reduce_totals(name: str = "{}") -> tuple[Column, Column]:
             c("raw_sz_reduce") + c("wkd_sz_reduce"))
 
 
-def adjustment_audit(grid: DataFrame) -> DataFrame:
+def adjustment_audit(grid: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The grid's totals with each deduction sum, their totals and the adjusted out (not clamped).
 
     ``grid`` carries id, country_id, year, code, the unadjusted totals and
-    the six deduction sums. The country id is kept as the last column so
-    that reports of different modes can be matched on it.
+    the six deduction sums; ``carry`` names extra columns placed first. The
+    country id is kept as the last column so that reports of different
+    modes can be matched on it.
     """
     total_reduce, total_sz = reduce_totals()
     return grid.select(
+        *carry,
         "id", F.lower(F.col("code")).alias("ctry"), "year", "sz_in", "sz_out", "wt_in", "wt_out",
         *SUM_COLUMNS,
         total_reduce.alias("total_reduce"), total_sz.alias("total_sz_reduce"),
@@ -170,9 +172,10 @@ def adjustment_audit(grid: DataFrame) -> DataFrame:
         (F.col("sz_out") - total_sz).alias("sz_out_adj"), "country_id")
 
 
-def adjusted_report(audit: DataFrame) -> DataFrame:
-    """The report: adjusted out totals and flow ratios."""
+def adjusted_report(audit: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The report: adjusted out totals and flow ratios (``carry`` columns placed first)."""
     return audit.select(
+        *carry,
         "id", "ctry", "year", "sz_in", F.col("sz_out_adj").alias("sz_out"), "wt_in",
         F.col("wt_out_adj").alias("wt_out"),
         C.ratio(F.col("sz_in"), F.col("sz_out_adj")).alias("sz_flow"),

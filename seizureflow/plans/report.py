@@ -206,14 +206,18 @@ def threshold_sweep(tables: SeizureTables, size_mins=(0, 10, 50, 100, 500),
 
     All cutoffs are computed in one pass: the per-pair deduction candidates
     and the country-year sums carry one set of columns per cutoff, and each
-    stacked report selects its own set from the same grid.
+    grid row is then expanded into one row per cutoff before the audit and
+    ratios are computed. Stacking by expansion rather than by a union of
+    per-cutoff reports keeps a single plan, so nothing upstream runs twice.
     """
     values = [float(v) for v in size_mins]
     if not values:
         raise ValueError("size_mins must not be empty")
     run = build_report(tables, scope, mode, values[0], sweep=tuple(values[1:]))
-    out = None
-    for i, size_min in enumerate(values):
-        part = run.report_for(i).drop("country_id").select(F.lit(size_min).alias("size_min"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    per_cutoff = F.explode(F.array(*[
+        F.struct(F.lit(v).alias("size_min"), *facts.cutoff_columns(i)) for i, v in enumerate(values)
+    ])).alias("_cutoff")
+    stacked = run.grid.select("id", "country_id", "year", "code", *facts.TOTAL_COLUMNS, per_cutoff)
+    rows = stacked.select("*", "_cutoff.*").drop("_cutoff")
+    audit = adjust.adjustment_audit(rows, carry=("size_min",))
+    return adjust.adjusted_report(audit, carry=("size_min",)).drop("country_id")
