@@ -19,7 +19,8 @@ from hypothesis import strategies as st
 
 import hand_fixture as fx
 from seizureflow import jobs
-from seizureflow.reference_sql import LE_REPORT_SQL, THRESHOLD_REPORT_SQL, TRADE_REPORT_SQL
+from seizureflow.reference_sql import (LE_REPORT_SQL, MODE_COMPARISON_SQL, THRESHOLD_REPORT_SQL,
+                                      TRADE_REPORT_SQL)
 
 COUNTRY_IDS = [1, 2, 3, 4, 5]
 COUNTRIES = [(1, "KE", "Kenya"), (2, "TZ", "Tanzania"), (3, None, "Namibia"), (4, "CN", "China"),
@@ -95,7 +96,8 @@ def write(rows: dict[str, list]) -> str:
 def test_reports_equal_reference_sql(spark, rows):
     folder = write(rows)
     for job, sql in ((jobs.le_report, LE_REPORT_SQL), (jobs.trade_report, TRADE_REPORT_SQL),
-                     (jobs.threshold_report, THRESHOLD_REPORT_SQL)):
+                     (jobs.threshold_report, THRESHOLD_REPORT_SQL),
+                     (jobs.mode_comparison, MODE_COMPARISON_SQL)):
         df = job(spark, folder)
         cols, expected = duckdb_rows(folder, sql)
         assert df.columns == cols
