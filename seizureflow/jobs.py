@@ -34,76 +34,93 @@ def _raw_seizures(spark: SparkSession, location: str) -> DataFrame:
 # Seizure level ---------------------------------------------------------------
 
 def seizure_quantities(spark: SparkSession, location: str) -> DataFrame:
+    """One row per eligible seizure with completed weights (missing ones estimated) and RIE."""
     t = load_tables(spark, location)
     return quantities.seizure_quantities(t.seizures, t.weight_model, DEFAULT_SCOPE)
 
 
 def filter_quantified(spark: SparkSession, location: str) -> DataFrame:
+    """Seizures recording at least one positive piece count or weight, NaN weights read as NULL."""
     return quantities.filter_quantified(load_tables(spark, location).seizures)
 
 
 def filter_scope(spark: SparkSession, location: str) -> DataFrame:
+    """Seizures in the default year range (1900-2100) with review status 3 or better, as stored."""
     return quantities.filter_scope(_raw_seizures(spark, location), DEFAULT_SCOPE)
 
 
 def impute_weights(spark: SparkSession, location: str) -> DataFrame:
+    """Every seizure's raw and worked weight, estimated from pieces and year where missing, with flags."""
     t = load_tables(spark, location)
     return quantities.impute_weights(t.seizures, t.weight_model)
 
 
 def ivory_equivalent(spark: SparkSession, location: str) -> DataFrame:
+    """Raw ivory equivalent of every seizure from its recorded weights only."""
     return quantities.ivory_equivalent(load_tables(spark, location).seizures)
 
 
 def year_bounds(spark: SparkSession, location: str) -> DataFrame:
+    """The default year range narrowed to the years of quantified seizures."""
     return quantities.year_bounds(load_tables(spark, location).seizures, DEFAULT_SCOPE)
 
 
 def totals_in(spark: SparkSession, location: str) -> DataFrame:
+    """Count and RIE of eligible seizures by discovering country and year."""
     return build_report(load_tables(spark, location)).totals_in
 
 
 # Routes ----------------------------------------------------------------------
 
 def transit_opportunity(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct transit pairs that had a chance to seize the shipment."""
     return routes.transit_opportunity(load_tables(spark, location).transits)
 
 
 def transit_exemption(spark: SparkSession, location: str) -> DataFrame:
+    """Counted transit pairs after law-enforcement exemptions."""
     t = load_tables(spark, location)
     return routes.transit_exemption(t.transits, t.transit_exemptions, LE)
 
 
 def exclude_discovery(spark: SparkSession, location: str) -> DataFrame:
+    """Every (seizure, role, country) named anywhere, less the discovering country."""
     return routes.exclude_discovery(load_tables(spark, location))
 
 
 def normalize_codes(spark: SparkSession, location: str) -> DataFrame:
+    """Country codes as reports show them: 'NA' for a missing code, and its lower case."""
     return routes.normalize_codes(load_tables(spark, location).countries)
 
 
 def label_countries(spark: SparkSession, location: str) -> DataFrame:
+    """Every seizure with the stored codes of its discovery and destination countries."""
     t = load_tables(spark, location)
     return routes.label_countries(t.seizures, t.countries)
 
 
 def route_roles(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (seizure, role, country) rows of eligible seizures' routes, law-enforcement mode."""
     return routes.route_roles(build_report(load_tables(spark, location), mode=LE).route)
 
 
 def implicated_countries(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct (seizure, country) pairs on law-enforcement routes, with year and RIE."""
     return build_report(load_tables(spark, location), mode=LE).implicated
 
 
 def totals_out(spark: SparkSession, location: str) -> DataFrame:
+    """Count and RIE of implicating seizures by country and year, law-enforcement mode."""
     return build_report(load_tables(spark, location), mode=LE).totals_out
 
 
 def country_universe(spark: SparkSession, location: str) -> DataFrame:
+    """Countries of the law-enforcement grid with their report codes."""
     return build_report(load_tables(spark, location), mode=LE).universe
 
 
 def route_combinations(spark: SparkSession, location: str) -> DataFrame:
+    """Review listing: one row per combination of an eligible seizure's link rows."""
     t = load_tables(spark, location)
     return routes.route_combinations(build_report(t).eligible, t)
 
@@ -111,57 +128,69 @@ def route_combinations(spark: SparkSession, location: str) -> DataFrame:
 # Grid ------------------------------------------------------------------------
 
 def country_year_grid(spark: SparkSession, location: str) -> DataFrame:
+    """Every used country and observed year with in and out totals, law-enforcement mode."""
     return build_report(load_tables(spark, location), mode=LE).grid.select(
         "country_id", "year", "sz_in", "sz_out", "wt_in", "wt_out")
 
 
 def grid_row_ids(spark: SparkSession, location: str) -> DataFrame:
+    """Row numbers of the law-enforcement grid, by year and then country id."""
     return inout.grid_row_ids(build_report(load_tables(spark, location), mode=LE).grid)
 
 
 def inout_unadjusted_le(spark: SparkSession, location: str) -> DataFrame:
+    """The dense in/out table before deductions, law-enforcement accounting."""
     return build_report(load_tables(spark, location), mode=LE).unadjusted
 
 
 def inout_unadjusted_trade(spark: SparkSession, location: str) -> DataFrame:
+    """The dense in/out table before deductions, trade-flow accounting."""
     return build_report(load_tables(spark, location), mode=TRADE).unadjusted
 
 
 def flow_ratios(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each country's involvement that it seized itself, before deductions."""
     return inout.flow_ratios(build_report(load_tables(spark, location), mode=LE).unadjusted)
 
 
 # Origins ---------------------------------------------------------------------
 
 def origin_records(spark: SparkSession, location: str) -> DataFrame:
+    """Raw and worked origin rows of in-scope seizures, with year and status."""
     return origins.origin_records(load_tables(spark, location), DEFAULT_SCOPE)
 
 
 def dual_origin_records(spark: SparkSession, location: str) -> DataFrame:
+    """Origin rows of in-scope seizures that list both raw and worked origins."""
     return origins.dual_origin_records(origins.origin_records(load_tables(spark, location)))
 
 
 def origin_mismatch(spark: SparkSession, location: str) -> DataFrame:
+    """Origin rows whose country is missing from the other kind's origins, with that kind's RIE."""
     t = load_tables(spark, location)
     return origins.origin_mismatch(origins.origin_records(t), build_report(t).quantities)
 
 
 def origin_shares(spark: SparkSession, location: str) -> DataFrame:
+    """Split-origin rows of eligible seizures with the RIE attributed to each share."""
     t = load_tables(spark, location)
     return origins.origin_shares(build_report(t).shares, t.countries)
 
 
 def split_origin_seizures(spark: SparkSession, location: str) -> DataFrame:
+    """Ids of eligible seizures with a split origin of either kind."""
     return origins.split_origin_seizures(build_report(load_tables(spark, location)).shares)
 
 
 def split_origin_discoveries(spark: SparkSession, location: str) -> DataFrame:
+    """Quantities and discovery code of each seizure with a split origin."""
     t = load_tables(spark, location)
     run = build_report(t)
     return origins.split_origin_discoveries(run.quantities, run.shares, t.countries)
 
 
 def split_origin_routes(spark: SparkSession, location: str) -> DataFrame:
+    """Review listing: labelled route combinations of each seizure with a split origin."""
     t = load_tables(spark, location)
     run = build_report(t)
     disc = origins.split_origin_discoveries(run.quantities, run.shares, t.countries)
@@ -175,74 +204,90 @@ _THRESHOLD_COLUMNS = ["origin_id", "seizure_id", "kind", "country_id", "proporti
 
 
 def size_threshold(spark: SparkSession, location: str) -> DataFrame:
+    """Split-origin shares large enough to correct at the default cutoff, flagged when small."""
     run = build_report(load_tables(spark, location), size_min=DEFAULT_SIZE_MIN)
     return run.thresholded.select(*_THRESHOLD_COLUMNS)
 
 
 def origin_role_flags(spark: SparkSession, location: str) -> DataFrame:
+    """For each split origin, whether its country also discovered, exported or transited."""
     t = load_tables(spark, location)
     return adjust.origin_role_flags(build_report(t, mode=LE).shares, t, LE)
 
 
 def exclusive_origins(spark: SparkSession, location: str) -> DataFrame:
+    """Split origins whose country holds no shielding role in the seizure."""
     return build_report(load_tables(spark, location), mode=LE).exclusive.select(*_THRESHOLD_COLUMNS)
 
 
 def share_deductions(spark: SparkSession, location: str) -> DataFrame:
+    """Weight and count each exclusive split origin takes from its country's out."""
     return build_report(load_tables(spark, location), mode=LE).deductions.select(
         "seizure_id", "kind", "country_id", "proportion", "seizure_year", "reduce", "sz_reduce")
 
 
 def cross_kind_deductions(spark: SparkSession, location: str) -> DataFrame:
+    """Share deductions with the other kind's RIE attached where the country is missing there."""
     return adjust.cross_kind_deductions(build_report(load_tables(spark, location), mode=LE).weighted)
 
 
 def deduction_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The six deduction sums per country and year, law-enforcement mode."""
     return build_report(load_tables(spark, location), mode=LE).deduction_totals
 
 
 # Reports ---------------------------------------------------------------------
 
 def le_report(spark: SparkSession, location: str) -> DataFrame:
+    """The flagship law-enforcement report: in, adjusted out and flow ratios per country and year."""
     return report.le_report(load_tables(spark, location))
 
 
 def trade_report(spark: SparkSession, location: str) -> DataFrame:
+    """The trade-flow report: destinations count in out and shield from deductions."""
     return report.trade_report(load_tables(spark, location))
 
 
 def threshold_report(spark: SparkSession, location: str) -> DataFrame:
+    """The law-enforcement report with the default share-size cutoff."""
     return report.threshold_report(load_tables(spark, location), DEFAULT_SIZE_MIN, mode=LE)
 
 
 def trade_threshold_report(spark: SparkSession, location: str) -> DataFrame:
+    """The trade-flow report with the default share-size cutoff."""
     return report.threshold_report(load_tables(spark, location), DEFAULT_SIZE_MIN, mode=TRADE)
 
 
 def adjustment_audit_le(spark: SparkSession, location: str) -> DataFrame:
+    """Audit of the law-enforcement report: unadjusted totals beside every deduction sum."""
     return build_report(load_tables(spark, location), mode=LE).audit.orderBy("id")
 
 
 def adjustment_audit_trade(spark: SparkSession, location: str) -> DataFrame:
+    """Audit of the trade-flow report: unadjusted totals beside every deduction sum."""
     return build_report(load_tables(spark, location), mode=TRADE).audit.orderBy("id")
 
 
 def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
+    """Law-enforcement reports for cutoffs 0, 10, 50, 100 and 500, stacked, in one pass."""
     return report.threshold_sweep(load_tables(spark, location))
 
 
 def mode_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Adjusted out of both accounting modes side by side on the trade grid, in one pass."""
     return analysis.mode_comparison(load_tables(spark, location))
 
 
 def asof_report(spark: SparkSession, location: str,
                 as_of: str = analysis.DEFAULT_AS_OF) -> DataFrame:
+    """The law-enforcement report from the seizure records entered by ``as_of``."""
     return analysis.asof_report(load_tables(spark, location), as_of)
 
 
 # Analyses --------------------------------------------------------------------
 
 def approx_seizure_size_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 90th percentile of seizure RIE per country and year."""
     return analysis.approx_size_quantiles(build_report(load_tables(spark, location)).quantities)
 
 
@@ -252,11 +297,13 @@ def recording_lag(spark: SparkSession, location: str) -> DataFrame:
 
 
 def weight_model_fit(spark: SparkSession, location: str) -> DataFrame:
+    """Least-squares refit of the weight model's coefficients from recorded weights."""
     t = load_tables(spark, location)
     return analysis.weight_model_fit(t.seizures, t.weight_model, DEFAULT_SCOPE)
 
 
 def country_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Countries grouped by their in/out profile in the threshold report (k-means)."""
     run = build_report(load_tables(spark, location), size_min=DEFAULT_SIZE_MIN)
     return analysis.country_clusters(run.report)
 
@@ -273,10 +320,12 @@ def seizure_validation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def orphan_link_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct link rows naming an unknown seizure or country."""
     return quality.orphan_link_rows(load_tables(spark, location))
 
 
 def key_violations(spark: SparkSession, location: str) -> DataFrame:
+    """NULL or repeated (ctry, year) keys of the law-enforcement report, with counts."""
     return quality.key_violations(build_report(load_tables(spark, location), mode=LE).report,
                                   ["ctry", "year"])
 
@@ -314,6 +363,7 @@ def publish_report_table(spark: SparkSession, location: str, mode: str = LE) ->
 
 
 def year_matrix(spark: SparkSession, location: str, measure: str = "wt_out") -> DataFrame:
+    """One measure of the law-enforcement report as a country-by-year matrix."""
     run = build_report(load_tables(spark, location), mode=LE)
     return files.year_matrix(run.report, measure, run.years)
 
