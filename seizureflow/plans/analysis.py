@@ -104,63 +104,72 @@ def weight_model_fit(seizures: DataFrame, weight_model: DataFrame,
 
     Training rows: in-scope seizures with the kind's pieces known and a
     positive recorded weight. Target: weight^lambda; terms as in the model.
-    The cross-product sums are aggregated by Spark in two passes (means,
-    then centred sums, which keeps the system well conditioned) and only
-    the small k x k system is solved on the driver.
+    Both kinds share two aggregation passes over the seizures: every term
+    and target column is NULL outside its kind's training rows, so each
+    aggregate sees only its own kind. The first pass takes counts and means,
+    the second the centred cross-product sums (which keeps the system well
+    conditioned); only the small k x k systems are solved on the driver.
     """
     from seizureflow.functions.columns import in_scope
 
     spark = SparkSession.getActiveSession()
     models = model_terms(weight_model)
-    in_scope_rows = seizures.filter(in_scope(scope))
-    out_rows = []
-    for kind in KINDS:
-        model = models[kind]
-        if not model.terms or not model.power_lambda:
-            continue
+    kinds = [k for k in KINDS if models[k].terms and models[k].power_lambda]
+    terms = {k: [(xp, yp) for xp, yp, _ in models[k].terms] for k in kinds}
+    names = {k: [f"{k}_t{i}" for i in range(len(terms[k]))] for k in kinds}
+    cols = []
+    for kind in kinds:
         pieces, weight = F.col(f"{kind}_pieces"), F.col(f"{kind}_weight")
-        rows = in_scope_rows.filter(pieces.isNotNull() & (weight > 0) & ~F.isnan(weight))
+        train = pieces.isNotNull() & (weight > 0) & ~F.isnan(weight)
         x = F.log(pieces.cast("double") + F.lit(1.0))
         yr = F.col("seizure_year").cast("double")
-        target = F.pow(weight, F.lit(model.power_lambda))
-        terms = [(xp, yp) for xp, yp, _ in model.terms]
-        names = [f"t{i}" for i in range(len(terms))]
-        frame = rows.select(*[_term(x, yr, xp, yp).alias(n) for (xp, yp), n in zip(terms, names)],
-                            target.alias("y"))
-        stats = frame.agg(F.count(F.lit(1)).alias("n"),
-                          *[F.avg(n).alias(n) for n in names + ["y"]]).first()
-        n = stats["n"]
-        coefs = [float("nan")] * len(terms)
-        if n:
-            means = {c: stats[c] for c in names + ["y"]}
-            intercept = [i for i, t in enumerate(terms) if t == (0, 0)]
-            varying = [i for i in range(len(terms)) if i not in intercept]
-            centre = bool(intercept)
-            def dev(c):
-                return F.col(c) - F.lit(means[c]) if centre else F.col(c)
-            sums = []
-            for a in varying:
-                for b in varying:
-                    if b >= a:
-                        sums.append(F.sum(dev(names[a]) * dev(names[b])).alias(f"xx_{a}_{b}"))
-                sums.append(F.sum(dev(names[a]) * dev("y")).alias(f"xy_{a}"))
-            agg = frame.agg(*sums).first() if sums else None
+        cols += [F.when(train, _term(x, yr, xp, yp)).alias(n) for (xp, yp), n in zip(terms[kind], names[kind])]
+        cols.append(F.when(train, F.pow(weight, F.lit(models[kind].power_lambda))).alias(f"{kind}_y"))
+    frame = seizures.filter(in_scope(scope)).select(*cols) if cols else None
+    stats = (frame.agg(*[F.count(f"{k}_y").alias(f"{k}_n") for k in kinds],
+                       *[F.avg(c).alias(c) for k in kinds for c in names[k] + [f"{k}_y"]]).first()
+             if frame is not None else None)
+
+    def centred(kind: str) -> tuple[list[int], list[int], bool]:
+        intercept = [i for i, t in enumerate(terms[kind]) if t == (0, 0)]
+        return intercept, [i for i in range(len(terms[kind])) if i not in intercept], bool(intercept)
+
+    sums = []
+    for kind in kinds:
+        if not stats[f"{kind}_n"]:
+            continue
+        intercept, varying, centre = centred(kind)
+
+        def dev(c: str):
+            return F.col(c) - F.lit(stats[c]) if centre else F.col(c)
+
+        target = f"{kind}_y"
+        for a in varying:
+            for b in varying:
+                if b >= a:
+                    sums.append(F.sum(dev(names[kind][a]) * dev(names[kind][b])).alias(f"{kind}_xx_{a}_{b}"))
+            sums.append(F.sum(dev(names[kind][a]) * dev(target)).alias(f"{kind}_xy_{a}"))
+    products = frame.agg(*sums).first() if sums else None
+
+    out_rows = []
+    for kind in kinds:
+        coefs = [float("nan")] * len(terms[kind])
+        if stats[f"{kind}_n"]:
+            intercept, varying, centre = centred(kind)
             k = len(varying)
-            xtx = np.zeros((k, k))
-            xty = np.zeros(k)
+            xtx, xty = np.zeros((k, k)), np.zeros(k)
             for i, a in enumerate(varying):
-                xty[i] = agg[f"xy_{a}"]
+                xty[i] = products[f"{kind}_xy_{a}"]
                 for j, b in enumerate(varying):
-                    lo, hi = min(a, b), max(a, b)
-                    xtx[i, j] = agg[f"xx_{lo}_{hi}"]
+                    xtx[i, j] = products[f"{kind}_xx_{min(a, b)}_{max(a, b)}"]
             beta = np.linalg.lstsq(xtx, xty, rcond=None)[0] if k else np.zeros(0)
             for i, a in enumerate(varying):
                 coefs[a] = float(beta[i])
             if centre:
-                coefs[intercept[0]] = float(means["y"] - sum(
-                    beta[i] * means[names[a]] for i, a in enumerate(varying)))
-        for (xp, yp), coef in zip(terms, coefs):
-            out_rows.append((kind, xp, yp, coef, model.power_lambda))
+                coefs[intercept[0]] = float(stats[f"{kind}_y"] - sum(
+                    beta[i] * stats[names[kind][a]] for i, a in enumerate(varying)))
+        for (xp, yp), coef in zip(terms[kind], coefs):
+            out_rows.append((kind, xp, yp, coef, models[kind].power_lambda))
     schema = T.StructType([T.StructField("kind", T.StringType()),
                            T.StructField("x_power", T.IntegerType()),
                            T.StructField("year_power", T.IntegerType()),
