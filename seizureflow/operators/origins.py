@@ -59,7 +59,10 @@ def origin_mismatch(records: DataFrame, quantities: DataFrame) -> DataFrame:
     rows give repeated output rows.
     """
     dual = dual_origin_records(records)
-    other = dual.select("seizure_id", other_kind(F.col("kind")).alias("kind"), "country_id").distinct()
+    # Each origin row tagged with the other kind: a row of kind k from country c
+    # matches when the seizure lists c among its origins of the other kind.
+    # Repeats on this side of the anti join change nothing, so no distinct.
+    other = dual.select("seizure_id", other_kind(F.col("kind")).alias("kind"), "country_id")
     rows = dual.join(other, ["seizure_id", "kind", "country_id"], "left_anti")
     rie = quantities.select("seizure_id", "rie_raw", "rie_wkd")
     return rows.join(rie, "seizure_id", "left").select(
