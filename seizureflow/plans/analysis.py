@@ -18,8 +18,10 @@ from seizureflow.sources.tables import SeizureTables
 # Moment used by the point-in-time report when none is given.
 DEFAULT_AS_OF = "2015-01-01 00:00:00"
 
-# Accuracy of the quantile sketch: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Accuracy of the quantile sketch: the rank error is at most n / accuracy, here 0.1 % of a
+# cell, well inside the 1 % that sizing cutoffs needs; a larger value only makes every
+# partial sketch (one per country, year and task) bigger.
+QUANTILE_ACCURACY = 1_000
 
 
 def mode_comparison(tables: SeizureTables, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
