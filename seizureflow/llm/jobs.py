@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seizureflow.llm import decontamination, jaccard, resampling, secrets, sentencepieces, toxicity
+from seizureflow.llm import decontamination, jaccard, resampling, secrets, sentencepieces, substrings, toxicity
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
@@ -26,6 +26,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.encode_documents(read(spark, folder, "documents"), tokenizer_model())
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when strings of 400 bytes that stand anywhere else are removed."""
+    return substrings.remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document. A third of the rows, chosen by doc_id, is held out from
     fitting (held_out), so their scores can be compared with their labels."""
