@@ -26,7 +26,7 @@ from seizureflow.llm import text as tx
 from seizureflow.llm.graph import components, stored
 
 #: N-gram frequencies are estimated by hash in this many slots; they only order the n-grams.
-SLOTS = 1 << 20
+SLOTS = 1 << 18
 #: Hash ranges whose counts bound the overlap of two sets.
 RANGES = 16
 _BITS = np.uint64(48)
@@ -123,9 +123,9 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     `percent` hundredths of their union.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    counts = docs.mapInArrow(_frequencies(size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.mapInArrow(_frequencies(size), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     level = np.zeros(SLOTS, np.uint8)
-    level[counts["slot"].to_numpy(np.int64)] = (8 * np.log2(1 + counts["n"].to_numpy(float))).clip(0, 255)
+    level[counts["slot"].to_numpy()] = (8 * np.log2(1 + counts["n"].to_numpy())).clip(0, 255)
     heads = stored(docs.mapInArrow(_heads(size, percent, level), "doc_id long, n long, print1 long, print2 long, "
                                    "prefix array<long>, ranges array<long>"), "heads")
     same = ["n", "print1", "print2"]
@@ -156,7 +156,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     named = stored(named.select("gram", "doc_id", "n", "place", "part", "lead").join(main, "gram"), "named")
     rest = candidates(named.where("part <> main"), named.where("doc_id <> lead"),
                       "l.part <> r.part and (r.part = r.main or l.doc_id < r.doc_id)")
-    links = links.union(_verified(rest, sets, percent))
-    parts = components(links)
+    known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    parts = components(known.union(_verified(rest, sets, percent)))
     return (heads.join(classes, same, "left").join(parts.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))

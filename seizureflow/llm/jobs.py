@@ -6,10 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seizureflow.llm import decontamination, jaccard, resampling, secrets, sentencepieces, substrings, toxicity
+from seizureflow.llm import (decontamination, jaccard, neighbours, pages, resampling, secrets, sentencepieces,
+                             substrings, toxicity, urls)
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
+#: Which hosts and paths are welcome, as (host and path prefix, verdict).
+URL_RULES = [
+    ("com/", urls.ALLOW),
+    ("example.com/en/", urls.BLOCK),
+    ("www.example.com/en/", urls.ALLOW),
+    ("net/es/", urls.BLOCK),
+    ("net/fr/", urls.BLOCK),
+]
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -26,11 +35,27 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sentencepieces.encode_documents(read(spark, folder, "documents"), tokenizer_model())
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours by cosine of every 50th embedding."""
+    rows = read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return neighbours.nearest(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when strings of 400 bytes that stand anywhere else are removed."""
     return substrings.remove_repeats(read(spark, folder, "documents")).drop("kept")
 
 
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its host's links."""
+    return urls.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_texts(read(spark, folder, "pages"))
+
+
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document. A third of the rows, chosen by doc_id, is held out from
     fitting (held_out), so their scores can be compared with their labels."""

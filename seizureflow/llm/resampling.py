@@ -51,11 +51,12 @@ def log_weights(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     marked = docs.join(target_ids.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
     rows = (marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_counts, "slot long, raw long, target long")
-            .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
+            .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
     ratio = np.zeros(SLOTS)
-    if len(rows) and rows["target"].sum():
-        raw, target = ((rows[c].to_numpy(float) + SMOOTHING / SLOTS) / (rows[c].sum() + SMOOTHING) for c in ("raw", "target"))
-        ratio[rows["slot"].to_numpy(np.int64)] = np.log(target / raw)
+    raw, target = (rows[c].to_numpy().astype(float) for c in ("raw", "target"))
+    if target.sum():
+        raw, target = ((n + SMOOTHING / SLOTS) / (n.sum() + SMOOTHING) for n in (raw, target))
+        ratio[rows["slot"].to_numpy()] = np.log(target / raw)
 
     def run(batches):
         for batch in tx.pieces(batches):

@@ -30,7 +30,7 @@ STEMS = (8, 6, 5, 4)
 #: Standard deviations by which a token's log-odds are drawn to zero.
 CAUTION = 2.0
 #: Counts of each length of token are kept by hash in this many slots.
-SLOTS = 1 << 19
+SLOTS = 1 << 18
 #: Labelled rows used for fitting, at most; chosen by a hash of their id.
 MAX_LABELLED = 100_000
 #: Weight of the prior on each token, in occurrences, divided like all tokens between the classes.
@@ -157,9 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     known = docs.select("doc_id", "text").join(F.broadcast(used), "doc_id").select("doc_id", "text", "toxic")
     held_back = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(3)) == 0  # for the extreme-value law
     rows = (known.where(~held_back).mapInArrow(_count_batches, "slot long, clean long, toxic long")
-            .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+            .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     counts = np.zeros((2, len(STEMS) * SLOTS))
-    counts[:, rows["slot"].to_numpy(np.int64)] = rows[["clean", "toxic"]].to_numpy(float).T
+    counts[:, rows["slot"].to_numpy()] = [rows["clean"].to_numpy(), rows["toxic"].to_numpy()]
     counts = counts.reshape(2, len(STEMS), SLOTS)
     total = counts.sum((1, 2))
     if not total.all():
