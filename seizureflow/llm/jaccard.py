@@ -27,6 +27,8 @@ from seizureflow.llm.graph import components, stored
 
 #: N-gram frequencies are estimated by hash in this many slots; they only order the n-grams.
 SLOTS = 1 << 18
+#: Size of the bit map that says which documents' whole sets are wanted.
+MAP_BYTES = 1 << 20
 #: Hash ranges whose counts bound the overlap of two sets.
 RANGES = 16
 _BITS = np.uint64(48)
@@ -92,28 +94,44 @@ def _heads(size: int, percent: int, level: np.ndarray):
     return run
 
 
-def _whole_sets(size: int):
+def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """doc_id and grams (the whole set) of the documents named by `ids`, and of a few others.
+
+    The ids go to the tasks as a bit map of fixed size, so texts are read where they lie instead of
+    being shuffled. With more ids than bits more sets are made than needed, which costs only time.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(8 * MAP_BYTES))
+    used = ids.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    wanted = np.zeros(8 * MAP_BYTES, bool)
+    wanted[used] = True
+    wanted = np.packbits(wanted)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            grams, doc = sets_of(tx.texts_of(batch.column("text")), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), tx.list_column(grams.view(np.int64), doc, batch.num_rows, pa.int64())],
-                names=["doc_id", "grams"])
-    return run
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            batch = batch.filter(pa.array(wanted[slots >> 3] >> (7 - (slots & 7)) & 1 == 1))
+            for piece in _pieces(iter([batch])):
+                grams, doc = sets_of(tx.texts_of(piece.column("text")), size)
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("doc_id"), tx.list_column(grams.view(np.int64), doc, piece.num_rows, pa.int64())],
+                    names=["doc_id", "grams"])
+
+    return docs.select("doc_id", "text", slot.alias("slot")).mapInArrow(run, "doc_id long, grams array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, leads: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough: the suffix filter, then the exact overlap."""
     for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
-                                       F.col("ranges").alias(f"ranges_{side}")), side)
+        pairs = pairs.join(leads.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
+                                        F.col("ranges").alias(f"ranges_{side}")), side)
     need = F.lit(percent) * (F.col("n_a") + F.col("n_b"))
     most = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
-    pairs = pairs.where((100 + percent) * most >= need).select("a", "b", need.alias("need"))
+    pairs = stored(pairs.where((100 + percent) * most >= need).select("a", "b", need.alias("need")), "pairs")
+    sets = stored(_whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size), "sets")
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("grams").alias(f"grams_{side}")), side)
     overlap = F.size(F.array_intersect("grams_a", "grams_b"))
-    return pairs.where((100 + percent) * overlap >= F.col("need")).select("a", "b")
+    return stored(pairs.where((100 + percent) * overlap >= F.col("need")).select("a", "b"), "links")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -130,14 +148,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                    "prefix array<long>, ranges array<long>"), "heads")
     same = ["n", "print1", "print2"]
     classes = stored(heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
-    leads = heads.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    leads = stored(heads.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "leads")
 
     rows = leads.select("doc_id", "n", F.posexplode("prefix").alias("place", "gram"))
     shared = rows.groupBy("gram").agg(F.count("*").alias("docs"), F.min("doc_id").alias("lead")).where("docs > 1")
     rows = stored(rows.join(shared.select("gram", "lead"), "gram"), "prefixes")
-    sets = docs.join(rows.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(sets.mapInArrow(_whole_sets(size), "doc_id long, grams array<long>")
-                  .join(leads.select("doc_id", "n", "ranges"), "doc_id"), "sets")
 
     def candidates(left: DataFrame, right: DataFrame, other: str) -> DataFrame:
         """Pairs of rows of one n-gram that pass the length and positional filters."""
@@ -148,7 +163,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                        & ((100 + percent) * rest >= percent * (F.col("l.n") + F.col("r.n"))))
                 .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
 
-    links = stored(_verified(candidates(rows, rows.where("doc_id = lead"), "l.doc_id > r.doc_id"), sets, percent), "links")
+    links = _verified(candidates(rows, rows.where("doc_id = lead"), "l.doc_id > r.doc_id"), docs, leads, size, percent)
     parts = components(links)
     # what is left: documents outside the component of their n-gram's first document, with all others
     named = rows.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
@@ -157,6 +172,6 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     rest = candidates(named.where("part <> main"), named.where("doc_id <> lead"),
                       "l.part <> r.part and (r.part = r.main or l.doc_id < r.doc_id)")
     known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    parts = components(known.union(_verified(rest, sets, percent)))
+    parts = components(known.union(_verified(rest, docs, leads, size, percent)))
     return (heads.join(classes, same, "left").join(parts.withColumnRenamed("node", "first"), "first", "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id")))
