@@ -65,7 +65,7 @@ def _spread(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _part_grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of each part; one of fewer words is matched by the n-gram of all its words."""
     texts = tx.texts_of(pa.array(parts, pa.string()))
-    words = tx.words_of(texts, tx.LETTER)
+    words = tx.words_of(texts, tx.LETTER_OR_DIGIT)
     hashes, sizes = tx.hash_words(texts, words), np.bincount(words.doc, minlength=len(parts))
     found = []
     for size in range(1, NGRAM + 1):
@@ -78,7 +78,7 @@ def _part_grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def build_index(item_ids: np.ndarray, item_texts: list[str]) -> Index:
     texts = tx.texts_of(pa.array(item_texts, pa.string()))
-    words = tx.words_of(texts, tx.LETTER)
+    words = tx.words_of(texts, tx.LETTER_OR_DIGIT)
     n, length = len(item_texts), np.bincount(words.doc, minlength=len(item_texts))
     terms, term = np.unique(tx.hash_words(texts, words), return_inverse=True)
     keys, tf = np.unique(term * n + words.doc, return_counts=True)
@@ -140,7 +140,7 @@ def _search(index: Index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.pieces(batches):
             texts = tx.texts_of(batch.column("text"))
-            words = tx.words_of(texts, tx.LETTER)
+            words = tx.words_of(texts, tx.LETTER_OR_DIGIT)
             hashes = tx.hash_words(texts, words)
             known = np.flatnonzero(index.sieve[(hashes & _SIEVE).astype(np.int64)])
             place = np.minimum(np.searchsorted(index.terms, hashes[known]), len(index.terms) - 1)
@@ -188,7 +188,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     item's own BM25 score in the best passage), question_overlap and answer_overlap."""
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text rlike '[A-Za-z\\\\x{80}-\\\\x{10FFFF}]'")
+    items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text rlike '[0-9A-Za-z\\\\x{80}-\\\\x{10FFFF}]'")
     turns = -(-items.count() // INDEX_ITEMS)
     found = docs.sparkSession.createDataFrame([], schema)
     for turn in range(turns):

@@ -19,6 +19,8 @@ PIECE_BYTES = 1 << 19
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
+LETTER_OR_DIGIT = LETTER | ((np.arange(256) >= 48) & (np.arange(256) <= 57))
+
 _U64 = np.uint64
 
 

@@ -127,7 +127,7 @@ def _score_batches(model: ToxicityModel, keep: list[str], schema: pa.Schema):
             expected = np.array(expected)
             odds = np.where(np.array(best) > 0, np.log(SIGNIFICANCE) - expected, -np.inf)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in keep), pa.array(best, pa.float64()), pa.array(1 / (1 + np.exp(-odds.clip(-700, 700)))),
+                [*(batch.column(c) for c in keep), pa.array(best, pa.float64()), pa.array(np.where(np.isinf(odds), 0.0, 1 / (1 + np.exp(-odds.clip(-700, 700))))),
                  pa.array(np.diff(at)), pa.array(passages, schema.field("passages").type)], schema=schema)
     return run
 
