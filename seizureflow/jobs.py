@@ -305,7 +305,7 @@ def weight_model_fit(spark: SparkSession, location: str) -> DataFrame:
 def country_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Countries grouped by their in/out profile in the threshold report (k-means)."""
     run = build_report(load_tables(spark, location), size_min=DEFAULT_SIZE_MIN)
-    return analysis.country_clusters(run.report)
+    return analysis.country_clusters(run.report_by_country)
 
 
 # Data checks -----------------------------------------------------------------

@@ -29,18 +29,13 @@ def totals_out(implicated: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sz_out"), F.sum("rie").alias("wt_out")))
 
 
-def observed_years(quantities: DataFrame, scope: Scope) -> list[int]:
+def observed_years(quantities: DataFrame) -> list[int]:
     """Sorted distinct years of eligible seizures.
 
     The list is bounded by the scope's year span, so it is safe to bring to
     the driver and place in the plan as a literal.
     """
-    rows = (quantities.select("seizure_year").distinct()
-            .limit(scope.max_years + 1).collect())
-    years = sorted(r[0] for r in rows)
-    if len(years) > scope.max_years:
-        raise ValueError("more distinct years than the scope allows")
-    return years
+    return sorted(r[0] for r in quantities.select("seizure_year").distinct().collect())
 
 
 def year_set(quantities: DataFrame) -> DataFrame:

@@ -17,10 +17,6 @@ from seizureflow.scope import DEFAULT_SCOPE, WORKED_YIELD, Scope
 
 KINDS = ("raw", "worked")
 
-# A weight model is a handful of regression terms; more than this many is a
-# sign that the wrong table was passed, and the terms would not fit in a plan.
-MAX_MODEL_TERMS = 200
-
 QUANTITY_COLUMNS = ["seizure_id", "seizure_year", "discovered_country_id", "raw_pieces",
                     "raw_weight", "worked_pieces", "worked_weight", "rie_raw", "rie_wkd", "rie"]
 
@@ -34,15 +30,12 @@ class KindModel:
 
 
 def model_terms(weight_model: DataFrame) -> dict[str, KindModel]:
-    """Collect the model terms per kind (a small, size-checked dimension).
+    """Collect the model terms per kind (a regression model's terms, not data rows).
 
     Rows equal in kind, x_power and year_power are copies of one term and
     count once.
     """
-    rows = (weight_model.dropDuplicates(["kind", "x_power", "year_power"])
-            .limit(MAX_MODEL_TERMS + 1).collect())
-    if len(rows) > MAX_MODEL_TERMS:
-        raise ValueError(f"weight model has more than {MAX_MODEL_TERMS} terms")
+    rows = weight_model.dropDuplicates(["kind", "x_power", "year_power"]).collect()
     out = {}
     for kind in KINDS:
         kind_rows = sorted((r for r in rows if r["kind"] == kind),

@@ -187,14 +187,15 @@ def _signed_log(col):
 def country_clusters(report: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group countries by their in/out profile over all report years with k-means.
 
-    Features per country: signed log totals of seizures and RIE made and
+    ``report`` is a report that keeps its country_id, as countries may share
+    a code. Features per country: signed log totals of seizures and RIE made and
     implicating, and the share of RIE it seized itself. The model is fitted
     with Spark ML on the per-country profiles.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    profile = (report.groupBy("ctry")
+    profile = (report.groupBy("country_id", "ctry")
                .agg(F.count(F.lit(1)).alias("n_years"),
                     F.sum("sz_in").alias("sz_in"), F.sum("sz_out").alias("sz_out"),
                     F.sum("wt_in").alias("wt_in"), F.sum("wt_out").alias("wt_out")))

@@ -96,7 +96,7 @@ class ReportRun:
     @cached_property
     def years(self) -> list[int]:
         """Observed years as a list, for callers that need them as columns (year matrices)."""
-        return inout.observed_years(self.eligible, self.scope)
+        return inout.observed_years(self.eligible)
 
     @cached_property
     def pairs(self) -> DataFrame:

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -33,25 +32,3 @@ def data_dir():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="seizureflow-run-")
-
-
-def close(a, b, tol=1e-6):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    return a == b
-
-
-def assert_rows_equal(actual, expected, tol=1e-6):
-    """Compare two lists of tuples in order, doubles with a relative tolerance."""
-    assert len(actual) == len(expected), f"{len(actual)} rows != {len(expected)} rows"
-    for i, (a, e) in enumerate(zip(actual, expected)):
-        assert len(a) == len(e), f"row {i}: width {len(a)} != {len(e)}"
-        for j, (x, y) in enumerate(zip(a, e)):
-            assert close(x, y, tol), f"row {i} col {j}: {x!r} != {y!r}\n{a}\n{e}"

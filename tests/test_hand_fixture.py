@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_rows_equal
+from compare import assert_rows_equal
 
 import hand_fixture as fx
 from seizureflow.operators import origins, quantities

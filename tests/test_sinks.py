@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_rows_equal
+from compare import assert_rows_equal
 
 import hand_fixture as fx
 from seizureflow import jobs, schemas
@@ -115,3 +115,11 @@ def test_write_report_csv_job(spark, data_dir):
     back = jobs.write_report_csv(spark, os.path.join(data_dir, "sf0.001"))
     expected = jobs.le_report(spark, os.path.join(data_dir, "sf0.001"))
     assert_rows_equal(rows(back), rows(expected))
+
+
+def test_matrices_add_up_countries_that_share_a_code(spark):
+    rows = [(1, "na", 2010, 1, 3, 10.0, 30.0, 0.25, 0.25), (2, "na", 2010, 3, 1, 30.0, 10.0, 0.75, 0.75), (3, "tz", 2010, 1, 0, 5.0, 0.0, 1.0, 1.0)]
+    report = spark.createDataFrame(rows, "id long, ctry string, year int, sz_in long, sz_out long, wt_in double, wt_out double, sz_flow double, wt_flow double")
+    for measure, expected in (("sz_in", 4), ("wt_out", 40.0), ("wt_flow", 0.5)):
+        assert {r.ctry: r["2010"] for r in files.year_matrix(report, measure, [2010]).collect()}["na"] == expected
+    assert {r.measure: r["2010"] for r in files.matrices(report, [2010]).collect() if r.ctry == "na"}["wt_in"] == 40
