@@ -1,7 +1,7 @@
 """Importance resampling of documents towards a target set by hashed n-gram models.
 
 Words and word pairs are hashed into a fixed number of slots. One smoothed bag-of-slots model is
-counted over all target texts, one over all raw texts. A document's weight is the mean log ratio of
+counted over a bounded sample of the target texts, one over all raw texts. A document's weight is the mean log ratio of
 the two over its n-grams; adding Gumbel noise to it and keeping the k largest samples k documents
 without replacement, with chances in proportion to their weights.
 
@@ -25,6 +25,8 @@ SLOTS = 1 << 16
 SMOOTHING = float(SLOTS)
 #: How many n-grams' worth of evidence a document's mean log ratio counts as.
 EVIDENCE = 20.0
+#: Texts that the target's model is counted over, at most; chosen by a hash of their id.
+MAX_TARGET = 100_000
 #: Rows ranked exactly at the border between kept and dropped documents, at most.
 BORDER_ROWS = 100_000
 
@@ -49,7 +51,8 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def log_weights(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """doc_id and log_weight of every document; target_ids: doc_id of the texts to resemble."""
     docs = docs.select("doc_id", "text")
-    marked = docs.join(target_ids.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left")
+    chosen = target_ids.select("doc_id", F.lit(True).alias("target")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET)
+    marked = docs.join(F.broadcast(chosen), "doc_id", "left")
     rows = (marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_counts, "slot long, raw long, target long")
             .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
     ratio = np.zeros(SLOTS)
