@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from seizureflow.llm import text as tx
 from seizureflow.llm.graph import components, stored
@@ -29,8 +29,9 @@ from seizureflow.llm.graph import components, stored
 SLOTS = 1 << 18
 #: Size of the bit map that says which documents' whole sets are wanted.
 MAP_BYTES = 1 << 20
-#: Hash ranges whose counts bound the overlap of two sets.
-RANGES = 16
+#: Hash ranges whose counts bound the overlap of two sets. Few n-grams a range make a close bound.
+RANGE_BITS = 7
+RANGES = 1 << RANGE_BITS
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -80,7 +81,7 @@ def _heads(size: int, percent: int, level: np.ndarray):
             n = np.bincount(doc, minlength=rows)
             at = np.append(0, np.cumsum(n))
             prints = [np.append(0, np.cumsum(tx.mix(grams + np.uint64(k))))[at] for k in (1, 2)]
-            ranges = np.bincount(doc * RANGES + (grams >> np.uint64(44)).astype(np.int64), minlength=rows * RANGES)
+            ranges = np.bincount(doc * RANGES + (grams >> (_BITS - np.uint64(RANGE_BITS))).astype(np.int64), minlength=rows * RANGES)
             rare = level[(grams & np.uint64(SLOTS - 1)).astype(np.int64)].astype(np.uint64)
             order = np.argsort((doc.astype(np.uint64) << _BITS) | (rare << np.uint64(40)) | (grams >> np.uint64(8)), kind="stable")
             # a partner shares at least percent of this set, so one n-gram of so many is shared
@@ -89,7 +90,7 @@ def _heads(size: int, percent: int, level: np.ndarray):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), *(pa.array(np.diff(p).view(np.int64)) for p in prints),
                  tx.list_column(grams[order][held].view(np.int64), doc[held], rows, pa.int64()),
-                 tx.list_column(ranges, np.repeat(np.arange(rows), RANGES), rows, pa.int64())],
+                 tx.list_column(ranges, np.repeat(np.arange(rows), RANGES), rows, pa.int32())],
                 names=["doc_id", "n", "print1", "print2", "prefix", "ranges"])
     return run
 
@@ -120,7 +121,11 @@ def _whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, leads: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: the suffix filter, then the exact overlap."""
+    """The pairs (a, b) whose sets are similar enough: the suffix filter, then the exact overlap.
+
+    Pairs are stored before each join, so that Spark knows how few they are next to what they join.
+    """
+    pairs = stored(pairs, "candidates")
     for side in ("a", "b"):
         pairs = pairs.join(leads.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
                                         F.col("ranges").alias(f"ranges_{side}")), side)
@@ -145,32 +150,37 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     level = np.zeros(SLOTS, np.uint8)
     level[counts["slot"].to_numpy()] = (8 * np.log2(1 + counts["n"].to_numpy())).clip(0, 255)
     heads = stored(docs.mapInArrow(_heads(size, percent, level), "doc_id long, n long, print1 long, print2 long, "
-                                   "prefix array<long>, ranges array<long>"), "heads")
+                                   "prefix array<long>, ranges array<int>"), "heads")
     same = ["n", "print1", "print2"]
     classes = stored(heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
     leads = stored(heads.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "leads")
 
     rows = leads.select("doc_id", "n", F.posexplode("prefix").alias("place", "gram"))
-    shared = rows.groupBy("gram").agg(F.count("*").alias("docs"), F.min("doc_id").alias("lead")).where("docs > 1")
-    rows = stored(rows.join(shared.select("gram", "lead"), "gram"), "prefixes")
-
-    def candidates(left: DataFrame, right: DataFrame, other: str) -> DataFrame:
-        """Pairs of rows of one n-gram that pass the length and positional filters."""
-        l, r = left.alias("l"), right.alias("r")
-        rest = F.least(F.col("l.n") - F.col("l.place"), F.col("r.n") - F.col("r.place"))
-        return (l.join(r, (F.col("l.gram") == F.col("r.gram")) & F.expr(other)
-                       & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-                       & ((100 + percent) * rest >= percent * (F.col("l.n") + F.col("r.n"))))
-                .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
-
-    links = _verified(candidates(rows, rows.where("doc_id = lead"), "l.doc_id > r.doc_id"), docs, leads, size, percent)
+    # size and place of the first document in one number, as both are needed with it
+    spot = F.shiftleft("n", 32) + F.col("place")
+    shared = rows.groupBy("gram").agg(F.count("*").alias("docs"), F.min("doc_id").alias("lead"), F.min_by(spot, "doc_id").alias("spot"))
+    rows = stored(rows.join(shared.where("docs > 1").drop("docs"), "gram"), "prefixes")
+
+    def close(n: Column, place: Column, other_n: Column, other_place: Column) -> Column:
+        """The length and positional filters."""
+        rest = F.least(n - place, other_n - other_place)
+        return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ((100 + percent) * rest >= percent * (n + other_n))
+
+    first = (F.shiftright("spot", 32), F.col("spot").bitwiseAND(0xFFFFFFFF))
+    firsts = (rows.where((F.col("doc_id") > F.col("lead")) & close(F.col("n"), F.col("place"), *first))
+              .select(F.col("lead").alias("a"), F.col("doc_id").alias("b")).distinct())
+    links = _verified(firsts, docs, leads, size, percent)
     parts = components(links)
     # what is left: documents outside the component of their n-gram's first document, with all others
-    named = rows.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    main = named.where("doc_id = lead").select("gram", F.col("part").alias("main"))
-    named = stored(named.select("gram", "doc_id", "n", "place", "part", "lead").join(main, "gram"), "named")
-    rest = candidates(named.where("part <> main"), named.where("doc_id <> lead"),
-                      "l.part <> r.part and (r.part = r.main or l.doc_id < r.doc_id)")
+    named = rows.drop("spot")
+    for node, component in (("doc_id", "part"), ("lead", "main")):
+        named = (named.join(parts.select(F.col("node").alias(node), F.col("component").alias(component)), node, "left")
+                 .withColumn(component, F.coalesce(component, node)))
+    named = stored(named, "named")
+    l, r = named.where("part <> main").alias("l"), named.where("doc_id <> lead").alias("r")
+    rest = (l.join(r, (F.col("l.gram") == F.col("r.gram")) & F.expr("l.part <> r.part and (r.part = r.main or l.doc_id < r.doc_id)")
+                   & close(*map(F.col, ("l.n", "l.place", "r.n", "r.place"))))
+            .select(F.least("l.doc_id", "r.doc_id").alias("a"), F.greatest("l.doc_id", "r.doc_id").alias("b")).distinct())
     known = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
     parts = components(known.union(_verified(rest, docs, leads, size, percent)))
     return (heads.join(classes, same, "left").join(parts.withColumnRenamed("node", "first"), "first", "left")
