@@ -30,8 +30,10 @@ SLOTS = 1 << 18
 #: Size of the bit map that says which documents' whole sets are wanted.
 MAP_BYTES = 1 << 20
 #: Hash ranges whose counts bound the overlap of two sets. Few n-grams a range make a close bound.
-RANGE_BITS = 7
+RANGE_BITS = 9
 RANGES = 1 << RANGE_BITS
+#: Counts are kept in a byte. This one stands for itself and all above, and bounds nothing.
+MANY = 127
 _BITS = np.uint64(48)
 _LOW = np.uint64((1 << 48) - 1)
 
@@ -90,7 +92,7 @@ def _heads(size: int, percent: int, level: np.ndarray):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n), *(pa.array(np.diff(p).view(np.int64)) for p in prints),
                  tx.list_column(grams[order][held].view(np.int64), doc[held], rows, pa.int64()),
-                 tx.list_column(ranges, np.repeat(np.arange(rows), RANGES), rows, pa.int32())],
+                 tx.list_column(ranges.clip(max=MANY).astype(np.int8), np.repeat(np.arange(rows), RANGES), rows, pa.int8())],
                 names=["doc_id", "n", "print1", "print2", "prefix", "ranges"])
     return run
 
@@ -130,7 +132,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, leads: DataFrame, size: int, pe
         pairs = pairs.join(leads.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"),
                                         F.col("ranges").alias(f"ranges_{side}")), side)
     need = F.lit(percent) * (F.col("n_a") + F.col("n_b"))
-    most = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda x, y: x + y)
+    both = F.zip_with("ranges_a", "ranges_b", lambda x, y: F.least(x, y))
+    most = F.when(F.array_contains(both, F.lit(MANY).cast("tinyint")), F.least("n_a", "n_b")).otherwise(
+        F.aggregate(both, F.lit(0).cast("long"), lambda x, y: x + y))
     pairs = stored(pairs.where((100 + percent) * most >= need).select("a", "b", need.alias("need")), "pairs")
     sets = stored(_whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), size), "sets")
     for side in ("a", "b"):
@@ -150,7 +154,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     level = np.zeros(SLOTS, np.uint8)
     level[counts["slot"].to_numpy()] = (8 * np.log2(1 + counts["n"].to_numpy())).clip(0, 255)
     heads = stored(docs.mapInArrow(_heads(size, percent, level), "doc_id long, n long, print1 long, print2 long, "
-                                   "prefix array<long>, ranges array<int>"), "heads")
+                                   "prefix array<long>, ranges array<tinyint>"), "heads")
     same = ["n", "print1", "print2"]
     classes = stored(heads.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "classes")
     leads = stored(heads.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi"), "leads")
