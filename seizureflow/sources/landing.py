@@ -4,15 +4,15 @@ Each table is read with its declared schema and normalised (NaN weights
 and shares become NULL). A row is rejected when a column its own key
 needs is NULL, which also catches values that could not be read as their
 type in text formats. Good rows are written unchanged, repeats included;
-rejected rows go to a quarantine dataset, one partition per table, as
-JSON text so that tables of different shapes share one dataset. Every
-output is written in overwrite mode, so a rerun after a stop replaces
+rejected rows go to a quarantine dataset as they were read, one partition
+per table, as JSON text so that tables of different shapes share one
+dataset. Every output is written in overwrite mode, so a rerun after a stop replaces
 rather than appends.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,27 +38,25 @@ def _read_untyped(spark: SparkSession, location: str, name: str, fmt: str) -> Da
             .load(f"{base}/{stem}.{fmt}"))
 
 
-def _typed(name: str, df: DataFrame) -> DataFrame:
-    """Cast every column to its declared type; a value that does not parse becomes NULL."""
-    schema = schemas.INPUTS[name][1]
-    cols = [F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name)
-            if isinstance(df.schema[f.name].dataType, T.StringType)
-            and not isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in schema.fields]
-    return normalize(name, df.select(*cols))
+def _typed_column(df: DataFrame, field: T.StructField) -> Column:
+    """A column cast to its declared type; a text that does not parse becomes NULL."""
+    if isinstance(df.schema[field.name].dataType, T.StringType) and not isinstance(field.dataType, T.StringType):
+        return F.expr(f"try_cast(`{field.name}` AS {field.dataType.simpleString()})").alias(field.name)
+    return F.col(field.name)
 
 
 def land_table(spark: SparkSession, location: str, name: str, target: str,
                fmt: str = "parquet") -> tuple[int, int, int]:
     """Land one table under its file name; returns (rows_read, rows_written, rows_rejected)."""
-    stem, _, key_cols = schemas.INPUTS[name]
-    df = _typed(name, _read_untyped(spark, location, name, fmt))
+    stem, schema, key_cols = schemas.INPUTS[name]
+    df = _read_untyped(spark, location, name, fmt)
     bad = F.lit(False)
     for col in key_cols:
-        bad = bad | F.col(col).isNull()
+        bad = bad | _typed_column(df, schema[col]).isNull()
     base = target.rstrip("/")
     good_path, bad_path = f"{base}/{stem}", f"{base}/quarantine/table={stem}"
-    df.filter(~bad).write.mode("overwrite").parquet(good_path)
+    good = df.filter(~bad).select(*(_typed_column(df, field) for field in schema.fields))
+    normalize(name, good).write.mode("overwrite").parquet(good_path)
     (df.filter(bad).select(F.to_json(F.struct(*df.columns)).alias("row"))
      .write.mode("overwrite").parquet(bad_path))
     read = df.count()

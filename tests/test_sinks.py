@@ -109,6 +109,8 @@ def test_landing_rejects_unreadable_text_rows(spark, scratch_dir):
         fh.write("seizure_id,country_id\n1,2\nx,3\n4,\n")
     from seizureflow.sources.landing import land_table
     assert land_table(spark, src, "general_origins", os.path.join(scratch_dir, "out"), "csv") == (3, 1, 2)
+    kept = spark.read.parquet(os.path.join(scratch_dir, "out", "quarantine"))
+    assert any('"x"' in r.row for r in kept.collect())
 
 
 def test_write_report_csv_job(spark, data_dir):
