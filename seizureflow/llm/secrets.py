@@ -5,21 +5,28 @@ length, its changes between kinds of characters, the part that dictionary words
 stands in a path, and the words beside it. Everything runs as Spark expressions and Spark ML.
 
 Equal candidates in one document are one finding, placed where it first stands. Null and empty texts
-have none. If the labelled findings are all of one kind there is nothing to learn from, and every
-candidate gets that kind's verdict (with no labelled findings at all: secret).
+have none. The forest learns from as many secrets as there are, up to a bound, and both kinds weigh
+the same, however rare secrets are. A key in its issuer's format is a secret whatever the forest
+says. If the labelled findings are all of one kind there is nothing to learn from, and every
+candidate gets that kind's verdict (with no labelled findings at all: secret), unless its format or
+an assignment says that it is a secret.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
+from seizureflow.llm.graph import stored
+
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
 #: Characters of text before a candidate in which neighbouring words count.
 CONTEXT = 32
-#: Labelled findings used for training, at most; chosen by a hash of their value.
+#: Labelled findings of each kind used for training, at most; chosen by a hash of their value.
 MAX_LABELLED = 20_000
 #: Words that names and placeholders are made of.
 DICTIONARY = ("access account admin api app auth build cache class client code config data default demo dev "
@@ -58,11 +65,24 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _secret_by_format() -> Column:
+    return F.col("value").rlike(ISSUED) | F.lower("before").rlike(f"({SECRET_WORDS})\\w*[\"']?\\s*[=:]\\s*[\"']?$")
+
+
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """Labelled findings for training where nobody has labelled any: a candidate is a secret if its
     issuer's format or an assignment to a secret's name says so, else not."""
-    secret = F.col("value").rlike(ISSUED) | F.lower("before").rlike(f"({SECRET_WORDS})\\w*[\"']?\\s*[=:]\\s*[\"']?$")
-    return candidates.select("value", "before", secret.cast("double").alias("label"))
+    return candidates.select("value", "before", _secret_by_format().cast("double").alias("label"))
+
+
+def training_rows(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """value, before, label and weight of at most `max_labelled` findings of each kind, whose weights add up to the same."""
+    # a value that is a secret anywhere is learned from that place
+    values = stored(labelled.groupBy("value").agg(F.max(F.struct("label", "before")).alias("best")).select("value", "best.before", "best.label"), "labelled")
+    sizes = {label: min(n, max_labelled) for label, n in values.groupBy("label").count().collect()}
+    kinds = [values.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(max_labelled)
+             .withColumn("weight", F.lit(max(sizes.values()) / n)) for label, n in sorted(sizes.items())]
+    return reduce(DataFrame.union, kinds, values.limit(0).withColumn("weight", F.lit(1.0)))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labelled: int = MAX_LABELLED) -> DataFrame:
@@ -71,20 +91,21 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labelle
     labelled: findings with value, before (the text before it) and label (1.0 for a secret); by
     default the documents' own, labelled by format.
     """
-    candidates = find_candidates(docs)
-    labelled = label_by_format(candidates) if labelled is None else labelled
-    labelled = labelled.dropDuplicates(["value"]).orderBy(F.xxhash64("value"), "value").limit(max_labelled)
+    candidates = stored(find_candidates(docs), "candidates")
+    known = training_rows(label_by_format(candidates) if labelled is None else labelled, max_labelled)
     features = _features()
     inputs = VectorAssembler(inputCols=list(features), outputCol="features")
-    known = inputs.transform(labelled.select("label", *(c.cast("double").alias(k) for k, c in features.items()))).select("label", "features").cache()
+    known = inputs.transform(known.select("label", "weight", *(c.cast("double").alias(k) for k, c in features.items()))).select("label", "weight", "features").cache()
     kinds = {row[0] for row in known.select("label").distinct().collect()}
     keep = ["doc_id", "value", "start"]
     if len(kinds) < 2:
-        return candidates.select(*keep, F.lit(max(kinds, default=1.0)).alias("score")).where("score > 0.5")
-    model = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7).fit(known)
+        score = F.greatest(F.lit(max(kinds, default=1.0)), _secret_by_format().cast("double"))
+        return candidates.select(*keep, score.alias("score")).where("score > 0.5")
+    model = RandomForestClassifier(numTrees=20, maxDepth=6, seed=7, weightCol="weight").fit(known)
     known.unpersist()
     judged = model.transform(inputs.transform(candidates.select(*keep, *(c.cast("double").alias(k) for k, c in features.items()))))
-    return judged.select(*keep, vector_to_array("probability")[1].alias("score")).where("score > 0.5")
+    score = F.when(F.col("value").rlike(ISSUED), 1.0).otherwise(vector_to_array("probability")[1])
+    return judged.select(*keep, score.alias("score")).where("score > 0.5")
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>") -> DataFrame:
