@@ -4,8 +4,8 @@ A candidate is a run of 12 or more key-like characters with a digit. The forest
 length, its changes between kinds of characters, the part that dictionary words cover, whether it
 stands in a path, and the words beside it. Everything runs as Spark expressions and Spark ML.
 
-Equal candidates in one document are one finding, placed where it first stands. Null and empty texts
-have none. The forest learns from as many secrets as there are, up to a bound, and both kinds weigh
+Every place of a candidate is judged by itself, by the words beside it there; redaction replaces a
+value that is a secret at any of its places. Null and empty texts have no candidates. The forest learns from as many secrets as there are, up to a bound, and both kinds weigh
 the same, however rare secrets are. A key in its issuer's format is a secret whatever the forest
 says. If the labelled findings are all of one kind there is nothing to learn from, and every
 candidate gets that kind's verdict (with no labelled findings at all: secret), unless its format or
@@ -42,11 +42,21 @@ ISSUED = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[0-9A-Za-z-]{1
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """One row per document and distinct candidate: doc_id, value, start (from 0) and before (the text before it)."""
-    found = (docs.select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("value")))
-    found = found.withColumn("start", F.instr("text", F.col("value")) - 1)
-    before = F.expr(f"substring(text, greatest(1, start + 1 - {CONTEXT}), least(start, {CONTEXT}))")
-    return found.select("doc_id", "value", "start", before.alias("before"))
+    """One row per place of a candidate: doc_id, value, start (from 0) and before (the text before it)."""
+    # the text is read as gaps and candidates by turns, which gives each place without searching for it
+    gaps = F.split("text", F.lit(CANDIDATE), -1)
+    turns = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"))
+    nothing = F.expr("named_struct('end', 0, 'tail', '', 'found', cast(array() as array<struct<value: string, start: int, before: string>>))")
+
+    def step(state: Column, turn: Column) -> Column:
+        start = state["end"] + F.length(turn["gap"])
+        before = F.right(F.concat(state["tail"], turn["gap"]), F.lit(CONTEXT))
+        place = F.struct(turn["value"].alias("value"), start.alias("start"), before.alias("before"))
+        return F.struct((start + F.length(turn["value"])).alias("end"), F.right(F.concat(before, turn["value"]), F.lit(CONTEXT)).alias("tail"),
+                        F.concat(state["found"], F.array(place)).alias("found"))
+
+    found = F.aggregate(F.filter(turns, lambda turn: turn["value"].isNotNull()), nothing, step, lambda state: state["found"])
+    return docs.select("doc_id", F.explode(found).alias("place")).select("doc_id", "place.*")
 
 
 def _features() -> dict[str, Column]:
