@@ -1,6 +1,7 @@
 """Secrets in documents: candidate strings by pattern, false positives removed by a random forest.
 
-A candidate is a run of 12 or more key-like characters with a digit. The forest judges it by its
+A candidate is a run of 12 or more key-like characters with a digit, any quoted or unbroken value
+assigned to a secret's name, or a whole block of a private key. The forest judges it by its
 length, its changes between kinds of characters, the part that dictionary words cover, whether it
 stands in a path, and the words beside it. Everything runs as Spark expressions and Spark ML.
 
@@ -23,9 +24,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from seizureflow.llm.graph import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{12,}"
+#: A private key from its first to its last line.
+KEY_BLOCK = (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
+#: Names of secrets, also with a further part (token_2, passwordHash), but not longer words (author, compass).
+NAME = (r"(?:(?i:(?<!by)(?<!com)(?<!sur)pass(?:word|wd|phrase|code)?|pwd|secret|token|api[ _.-]?key|credential|auth|bearer|private[ _-]?key)"
+        r"(?i:s?)(?:(?:[_-]|[0-9]|(?<=[a-z])[A-Z])[\w-]{0,24})?)")
+#: What stands between a name and its value.
+ASSIGNMENT = r"""[=:]{1,2}>?\s{0,8}\\?["'`]?"""
+ASSIGNED = (rf"""(?<=[\s=:>"'`])(?=\S)(?<={ASSIGNMENT})(?<={NAME}\\?["'`]?\s{{0,8}}{ASSIGNMENT})"""
+            r"""(?:(?<=\\")[^"\\\r\n]++(?=\\")|(?<=")(?:[^"\\\r\n]|\\.)++(?=")|(?<=')(?:[^'\\\r\n]|\\.)++(?=')|(?<=`)[^`\r\n]++(?=`)"""
+            r"""|(?<=[\s=:>])(?![=:>])[^\s"'`]*[^\s"'`,;.)\]}\\])""")
+CANDIDATE = f"{KEY_BLOCK}|{ASSIGNED}|{RUN}"
 #: Characters of text before a candidate in which neighbouring words count.
-CONTEXT = 32
+CONTEXT = 64
 #: Labelled findings of each kind used for training, at most; chosen by a hash of their value.
 MAX_LABELLED = 20_000
 #: Words that names and placeholders are made of.
@@ -37,8 +49,13 @@ DICTIONARY = ("access account admin api app auth build cache class client code c
 #: Words beside a candidate that speak for and against a secret.
 SECRET_WORDS = "pass(word|wd|phrase)?|pwd|secret|token|api.?key|credential|auth|bearer|private.?key"
 HARMLESS_WORDS = "commit|revision|sha-?\\d*|md5|checksum|digest|hash|uuid|guid|isbn|doi|order|invoice|phone|card|version"
-#: Key formats that their issuers define: a cloud access key id, code host and chat tokens.
-ISSUED = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[0-9A-Za-z-]{10,})$"
+#: Key formats that their issuers define: a cloud access key id, code host and chat tokens, private keys.
+ISSUED = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[baprs]-[0-9A-Za-z-]{10,}|-----BEGIN [A-Z ]*PRIVATE KEY(?s:.*))$"
+#: Values that stand for a secret: nothing, a mask, a variable; and, without quotes, a call.
+PLACEHOLDER = r"^((?i:null|none|nil|true|false|undefined|str|string|x{3,})|\*+|\.{3}|<[^<>]*>|\$\{.*|\$[A-Z_]+|%[A-Z_]+%|\{\{.*)$"
+CALL = r"^[A-Za-z_][\w.]*[(\[]"
+#: Secrets that may be part of ordinary text; they are replaced only where they are assigned.
+PLAIN = "^([A-Za-z ]+|.{1,5})$"
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -59,6 +76,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(found).alias("place")).select("doc_id", "place.*")
 
 
+def _stands_for_secret() -> Column:
+    return F.col("value").rlike(PLACEHOLDER) | F.col("value").rlike(CALL) & ~F.col("before").rlike("[\"'`]$")
+
+
 def _features() -> dict[str, Column]:
     value, before, size = F.col("value"), F.lower("before"), F.length("value")
     count = lambda pattern: F.regexp_count(value, F.lit(pattern))
@@ -70,13 +91,16 @@ def _features() -> dict[str, Column]:
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / size,
         "path": (value.contains("/") | before.rlike(r"[/\\.]$")).cast("int"),
         "assigned": before.rlike("[=:]\\s*[\"']?$").cast("int"),
-        "secret_words": before.rlike(f"({SECRET_WORDS})\\W*$").cast("int"),
+        "secret_words": before.rlike(f"({SECRET_WORDS})[\\w-]*\\W*$").cast("int"),
         "harmless_words": before.rlike(f"({HARMLESS_WORDS})\\W*$").cast("int"),
+        "issued": value.rlike(ISSUED).cast("int"),
+        "placeholder": _stands_for_secret().cast("int"),
     }
 
 
 def _secret_by_format() -> Column:
-    return F.col("value").rlike(ISSUED) | F.lower("before").rlike(f"({SECRET_WORDS})\\w*[\"']?\\s*[=:]\\s*[\"']?$")
+    assigned = F.lower("before").rlike(rf"""({SECRET_WORDS})[\w-]*\\?["'`]?\s*{ASSIGNMENT}$""")
+    return F.col("value").rlike(ISSUED) | assigned & ~_stands_for_secret()
 
 
 def label_by_format(candidates: DataFrame) -> DataFrame:
@@ -120,7 +144,11 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, max_labelle
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>") -> DataFrame:
     """The documents with every secret in their text replaced; all other columns stay."""
-    found = secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(F.sort_array(F.collect_set("value"), asc=False).alias("secret_values"))
-    text = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    value = F.col("value")
+    quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    pattern = F.when(value.rlike(PLAIN), F.concat(F.lit(f"(?<={ASSIGNMENT})"), quoted, F.lit("(?![A-Za-z0-9])"))).otherwise(quoted)
+    longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), pattern.alias("pattern"))), asc=False)
+    found = secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(F.array_join(longest_first["pattern"], "|").alias("secret_values"))
+    text = F.regexp_replace("text", F.col("secret_values"), F.lit(mark.replace("\\", "\\\\").replace("$", "\\$")))
     joined = docs.join(found, F.col("doc_id") == F.col("secret_doc"), "left")
     return joined.withColumn("text", F.coalesce(text, "text")).select(*docs.columns)
