@@ -3,8 +3,8 @@
 A word is judged by its leading letters, which also catches inflected and compound forms: by that
 of a few beginnings that says most. Each beginning's score is the log-odds ratio between toxic and
 clean labelled texts, with a Dirichlet prior that divides it between the classes as all tokens are,
-less two standard deviations, so rare ones stay near zero. A word counts once in a text. A linear scan then
-finds every maximal segment whose scores add up to more than they could by chance. Scores of clean
+less two standard deviations, so rare ones stay near zero. Every occurrence of a word counts, but the
+n-th within a passage's length only 1/n, as it says less than another word would. A linear scan then finds every maximal segment whose scores add up to more than they could by chance. Scores of clean
 texts follow an extreme-value law, fitted on the labelled rows; it turns the segments of a text
 into an expected number of equally bad segments in a clean text of that length, and that into a
 score between 0 and 1.
@@ -37,6 +37,8 @@ MAX_LABELLED = 100_000
 PRIOR = 5.0
 #: Taken off each token's score, so that segments end where the toxic words do.
 LENGTH_COST = 0.1
+#: Words back to which an earlier occurrence of a word damps its score.
+PASSAGE = 50
 #: Expected number of chance segments at which a text is as likely clean as toxic.
 SIGNIFICANCE = 0.005
 
@@ -49,26 +51,39 @@ class ToxicityModel(NamedTuple):
     log_size: float
 
 
-def token_slots(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of every word's tokens, a row for each length of `STEMS`, and the words' documents."""
+def token_slots(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slots of every word's tokens, a row for each length of `STEMS`, the hash of its longest token, and its document."""
     words = tx.words_of(texts, tx.LETTER)
     if not len(words.start):
-        return np.zeros((len(STEMS), 0), np.int64), words.doc
+        return np.zeros((len(STEMS), 0), np.int64), np.zeros(0, np.uint64), words.doc
     begins = np.append(np.flatnonzero((texts.data & 0xC0) != 0x80), len(texts.data))
     first = np.searchsorted(begins, words.start, "left")
     ends = [np.minimum(words.end, begins[np.minimum(first + n, len(begins) - 1)]) for n in STEMS]
-    slots = [tx.hash_words(texts, words._replace(end=end)) & np.uint64(SLOTS - 1) for end in ends]
-    return np.stack(slots).astype(np.int64), words.doc
+    hashes = np.stack([tx.hash_words(texts, words._replace(end=end)) for end in ends])
+    return (hashes & np.uint64(SLOTS - 1)).astype(np.int64), hashes[0], words.doc
 
 
-def word_scores(model: ToxicityModel, slots: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Score of each word: that of its strongest token, or only the cost of length if it stood before."""
+def earlier_occurrences(place: np.ndarray, word: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """How often each word stands in the `PASSAGE` words before it in its document. place: ascending."""
+    if not len(place):
+        return place
+    order = np.lexsort((word, doc))
+    word, doc, at = word[order], doc[order], place[order]
+    group = np.append(0, np.cumsum((word[1:] != word[:-1]) | (doc[1:] != doc[:-1])))
+    at = group * (place[-1] + PASSAGE + 1) + at
+    count = np.empty(len(place), np.int64)
+    count[order] = np.arange(len(at)) - np.searchsorted(at, at - PASSAGE)
+    return count
+
+
+def word_scores(model: ToxicityModel, slots: np.ndarray, word: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Score of each word: that of its strongest token, damped if it stood shortly before, less the cost of length."""
     scores = np.zeros(slots.shape[1], np.float32)
     for table, slot in zip(model.scores, slots):
         scores = np.where(np.abs(table[slot]) > np.abs(scores), table[slot], scores)
-    new = np.zeros(len(scores), bool)
-    new[np.unique(doc * SLOTS + slots[0], return_index=True)[1]] = True
-    return np.where(new, scores, 0) - np.float32(LENGTH_COST)
+    telling = np.flatnonzero(scores)
+    scores[telling] /= 1 + earlier_occurrences(telling, word[telling], doc[telling])
+    return scores - np.float32(LENGTH_COST)
 
 
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
@@ -111,8 +126,8 @@ def _score_batches(model: ToxicityModel, keep: list[str], schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.pieces(batches):
             texts = tx.texts_of(batch.column("text"))
-            slots, doc = token_slots(texts)
-            scores = word_scores(model, slots, doc)
+            slots, word, doc = token_slots(texts)
+            scores = word_scores(model, slots, word, doc)
             at = np.searchsorted(doc, np.arange(batch.num_rows + 1))
             best, expected, passages = [], [], []
             for a, b in zip(at[:-1], at[1:]):
@@ -136,7 +151,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     size = len(STEMS) * SLOTS
     counts = np.zeros((2, size), np.int32)
     for batch in tx.pieces(batches):
-        slots, doc = token_slots(tx.texts_of(batch.column("text")))
+        slots, _, doc = token_slots(tx.texts_of(batch.column("text")))
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for k, slot in enumerate(slots):  # each token counts once in a document
             rows, slot = np.divmod(np.unique(doc * SLOTS + slot), SLOTS)
