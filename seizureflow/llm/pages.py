@@ -4,8 +4,9 @@ Pages are read as lines, one for each block of text. Within a host they are orde
 compared with their neighbour: the longest common subsequence aligns their lines, and lines that both
 have are the site's, not the page's. Furniture that names itself in the markup (menus, footers,
 adverts, ...) often has other words on each page; it is aligned by its place in the markup, and left
-out on pages without a neighbour too. Text inside an article or main element is the page's own even
-if another page repeats it, and so is the text of pages of which a neighbour shares every line.
+out on pages without a neighbour too. Shared lines inside an article or main element go as well,
+unless they are half of its text or more: then the neighbour is a near copy, and they are the page's
+own. So is the text of pages of which a neighbour shares every line.
 
 Null and empty html has no text. Pages without a host are compared with each other. Only hashes of
 lines are sorted and compared, so a host of any size is spread over many tasks.
@@ -37,6 +38,8 @@ FURNITURE = set("nav header footer aside form menu button select dialog".split()
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?\b_*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
                    r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|comments?|disqus|related|share|social|search|login|complementary|contentinfo)(?:\b|_)", re.I)
 MAIN = {"article", "main"}
+#: Share of the text in article and main elements from which a neighbour that has it is a near copy.
+NEAR_COPY = 0.5
 
 
 class Line(NamedTuple):
@@ -115,18 +118,24 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         spans = tx.Words(texts.offsets[:-1], texts.offsets[1:], texts.offsets[:-1])
         hashes = iter(tx.hash_words(texts, spans, tx.BYTE_HASH).view("int64").tolist())
         keys = [[next(hashes) for _ in own] for own in lines]
-        open_ = [[i for i, line in enumerate(own) if line.own is False] for own in lines]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(keys, pa.list_(pa.int64())), pa.array(open_, pa.list_(pa.int32()))],
-                                         names=["page_id", "host", "path", "keys", "open"])
+        open_, main = ([[i for i, line in enumerate(own) if line.own is kind] for own in lines] for kind in (False, True))
+        sizes = [[len(line.text) for line in own if line.own] for own in lines]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(keys, pa.list_(pa.int64())),
+                                          *(pa.array(x, pa.list_(pa.int32())) for x in (open_, main, sizes))],
+                                         names=["page_id", "host", "path", "keys", "open", "main", "sizes"])
 
 
 def _shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, shared = [], []
-        for page, keys, open_, other in zip(*(batch.column(c).to_pylist() for c in ("page_id", "keys", "open", "other"))):
+        for page, keys, open_, main, sizes, other in zip(*(batch.column(c).to_pylist() for c in ("page_id", "keys", "open", "main", "sizes", "other"))):
             same = set(common_lines(keys, other))
+            if same.issuperset(open_) and same.issuperset(main):
+                continue
             gone = [i for i in open_ if i in same]
-            if gone and len(gone) < len(open_):
+            if sum(size for i, size in zip(main, sizes) if i in same) < NEAR_COPY * sum(sizes):
+                gone += [i for i in main if i in same]
+            if gone:
                 ids.append(page)
                 shared.append(gone)
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(shared, pa.list_(pa.int32()))], names=["page_id", "gone"])
@@ -147,15 +156,16 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
 def extract_texts(pages: DataFrame) -> DataFrame:
     """page_id, url, text (its blocks joined by newlines) and n_chars of every page."""
     named = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "html")
-    lines = stored(named.mapInArrow(_hashed_lines, "page_id long, host string, path string, keys array<long>, open array<int>"), "lines")
+    lines = stored(named.mapInArrow(_hashed_lines, "page_id long, host string, path string, keys array<long>, open array<int>, main array<int>, sizes array<int>"), "lines")
     order = _numbered(lines, "host", "path", "page_id")
     # neighbours are pairs in the order of each host; an odd last page is compared with the one before it
     hosts = order.groupBy("host").agg(F.min("number").alias("first"), F.count("*").alias("pages"))
     nth = F.col("number") - F.col("first")
     pair = F.greatest(F.lit(0), F.least(F.floor(nth / 2), F.floor(F.col("pages") / 2) - 1))
     within = Window.partitionBy("host", "pair").orderBy("number")
-    paired = order.join(hosts, "host").withColumn("pair", pair).withColumn("other", F.coalesce(F.lead("keys").over(within), F.lag("keys").over(within)))
-    gone = stored(paired.where("other is not null and size(open) > 0").select("page_id", "keys", "open", "other")
+    # dealt by pair, so that a large host doesn't land in one task
+    paired = order.join(hosts, "host").withColumn("pair", pair).repartition("host", "pair").withColumn("other", F.coalesce(F.lead("keys").over(within), F.lag("keys").over(within)))
+    gone = stored(paired.where("other is not null and size(open) + size(main) > 0").select("page_id", "keys", "open", "main", "sizes", "other")
                   .mapInArrow(_shared_lines, "page_id long, gone array<int>"), "shared-lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
