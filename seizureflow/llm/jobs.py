@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from seizureflow.llm import (decontamination, jaccard, neighbours, pages, resampling, secrets, sentencepieces,
-                             substrings, toxicity, urls)
+from seizureflow.llm import (centroids, decontamination, divergence, jaccard, neighbours, packing, pages, resampling, secrets,
+                             sentencepieces, substrings, toxicity, urls)
 
 #: Score from which a text counts as toxic.
 TOXIC = 0.7
@@ -85,3 +85,23 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A sample of four fifths of the documents, weighted towards those labelled as good."""
     good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
     return resampling.resample(read(spark, folder, "documents"), good)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens and an end token in sequences of at most 2048: one row for each piece, with a checksum of its tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(read(spark, folder, "documents"), tokenizer, size=2048, end=1).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after three rounds with 16 centroids, with a checksum of its centroid."""
+    rows = read(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return centroids.cluster(rows, clusters=16, rounds=3).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of its language's other sources, and the terms that set it apart."""
+    return divergence.compare_sources(read(spark, folder, "documents"), least_docs=3, top=200)
