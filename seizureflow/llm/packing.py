@@ -31,7 +31,7 @@ from seizureflow.llm import text as tx
 #: Tokens of rests packed together, and the part of the windows that may be added before rests are cut.
 GROUP, SLACK = 1 << 20, 0.004
 #: Words whose tokens a worker keeps, words looked up in one call, and the mark between them.
-KEPT_WORDS, TOGETHER, MARK = 1 << 20, 64, "§"
+KEPT_WORDS, TOGETHER, MARK = 3 << 19, 64, "\x7f"
 #: White space for Python's split() that is none for the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -82,10 +82,13 @@ def dealt(rests: list[tuple], size: int) -> Iterator[list[tuple]]:
         parts = [(doc, start + at, ids[4 * at : 4 * (at + longest)], total)
                  for doc, start, ids, total in rests for at in range(0, len(ids) // 4, longest)]
         sizes = [len(ids) // 4 for _, _, ids, _ in parts]
-        for windows in range(least, least + 1 + int(SLACK * least)):
+        windows = least
+        while windows <= least * (1 + SLACK):
             found = partition(sizes, windows)
-            if max(sum(sizes[i] for i in own) for own in found) <= size:
+            fullest = max(sum(sizes[i] for i in own) for own in found)
+            if fullest <= size:
                 return ([parts[i] for i in own] for own in found)
+            windows = max(windows + 1, windows * fullest // size)
         longest //= 2  # with single tokens at the latest, loads are equal and fit
     return iter(())
 
@@ -117,7 +120,8 @@ class Words(dict):
                 self.update(zip(group, (data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends))))
 
     def __missing__(self, word: str) -> bytes:
-        return self.encode(word)
+        self[word] = self.encode(word)
+        return self[word]
 
     def documents(self, texts: list[str]) -> list[bytes]:
         """The same tokens as those of whole texts, for tokenizers that drop white space."""

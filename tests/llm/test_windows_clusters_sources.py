@@ -38,7 +38,7 @@ def test_packed_tokens_are_those_of_whole_texts(spark, word_tokenizer):
     from tokenizers import Tokenizer
 
     r = random.Random(2)
-    texts = [None, "", "  \n", "§ a § b", "x\x1cy", "don't  STOP", "Ünï 漢字", "<|endoftext|>z", words(r, 9000), *(words(r, r.randrange(700)) for _ in range(60))]
+    texts = [None, "", "  \n", "\x7f a b\x7f §", "x\x1cy", "don't  STOP", "Ünï 漢字", "<|endoftext|>z", words(r, 9000), *(words(r, r.randrange(700)) for _ in range(60))]
     rows = [(i, t, "kept") for i, t in enumerate(texts)] + [(3, texts[3], "repeated")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")  # a further column whose name the operator uses
     found = packing.pack(docs.where("ids = 'kept'").coalesce(1), word_tokenizer, size=256, group=1 << 13).collect()
