@@ -14,6 +14,7 @@ Null and empty texts are the end token alone. Repeated rows are packed as often
 from __future__ import annotations
 
 import os
+import re
 from bisect import insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,10 @@ GROUP, SLACK = 1 << 20, 0.004
 KEPT_WORDS, TOGETHER, MARK = 3 << 19, 64, "\x7f"
 #: White space for Python's split() that is none for the tokenizer.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: A sign at the end of a word, which then needs no entry of its own.
+SIGN = re.compile(r"[,.;:!?](?<=[^\W_].)(?=\s)")
+#: Bytes of text whose words are looked up together.
+LOOKED_UP = 1 << 22
 SCHEMA = "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 NAMES = [field.split()[0] for field in SCHEMA.split(", ")]
 KINDS = [pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 3]
@@ -105,29 +110,30 @@ class Words(dict):
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def learn(self, words: set[str]) -> None:
-        """Look up new words, many in one call, with a mark between them that none of them holds."""
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        fresh = [word for word in words.difference(self) if MARK not in word]
-        groups = [fresh[at : at + TOGETHER] for at in range(0, len(fresh), TOGETHER)]
-        mark = self.encode(MARK)
+    def look_up(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Tokens of different words: many in one call, with a mark between them that none of them holds."""
+        groups = [words[at : at + TOGETHER] for at in range(0, len(words), TOGETHER)]
+        mark = int.from_bytes(self.encode(MARK), "little")
         for group, found in zip(groups, self.tokenizer.encode_batch_fast([f" {MARK} ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            ends = np.flatnonzero(ids == int.from_bytes(mark, "little")) if len(mark) == 4 else []
+            ends = (4 * np.flatnonzero(ids == mark)).tolist()
             if len(ends) == len(group) - 1:
-                data, ends = ids.tobytes(), [*(4 * int(end) for end in ends), 4 * len(ids)]
-                self.update(zip(group, (data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends))))
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = self.encode(word)
-        return self[word]
+                data = ids.tobytes()
+                yield from zip(group, (data[start:end] for start, end in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])))
+            else:
+                yield from ((word, self.encode(word)) for word in group)
 
     def documents(self, texts: list[str]) -> list[bytes]:
-        """The same tokens as those of whole texts, for tokenizers that drop white space."""
-        split = [[text] if any(c in text for c in SEPARATORS) else text.split() for text in texts]
-        self.learn(set().union(*split))
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        """The same tokens as those of whole texts, for tokenizers that drop white space and part letters from signs."""
+        split = [[text] if any(c in text for c in SEPARATORS) else SIGN.sub(r" \g<0>", text).split() for text in texts]
+        distinct = list(set().union(*split))
+        found = dict(zip(distinct, map(self.get, distinct)))
+        if len(self) >= KEPT_WORDS:
+            self.clear()
+        new = dict(self.look_up([word for word, ids in found.items() if ids is None]))
+        self.update(new)
+        found.update(new)
+        return [b"".join(map(found.__getitem__, words)) for words in split]
 
 
 @lru_cache(1)
@@ -152,7 +158,7 @@ def _pack(path: str, size: int, end: int, group: int):
                 offset += len(ids) // 4
 
         held = 0
-        for batch in tx.pieces(batches):
+        for batch in tx.pieces(batches, size=LOOKED_UP):
             texts = [text or "" for text in batch.column("text").to_pylist()]
             for doc, ids in zip(batch.column("doc_id").to_pylist(), words.documents(texts)):
                 ids += end.to_bytes(4, "little")
