@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seizureflow import schemas
-from seizureflow.operators import adjust, inout, origins, quality, quantities, routes
-from seizureflow.plans import analysis, report
+from seizureflow.operators import adjust, inout, origins, quality, quantities, records, routes
+from seizureflow.plans import analysis, corrections, delivery, report, tracing
 from seizureflow.plans.report import build_report
-from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE
-from seizureflow.session import work_dir
+from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE, Scope
+from seizureflow.session import output_dir, work_dir
 from seizureflow.sinks import files, tables as published
 from seizureflow.sources.landing import load_seizure_tables as land_tables
-from seizureflow.sources.tables import load_tables, read_table
+from seizureflow.sources.tables import load_tables, read_changes, read_exemption_proposals, read_table
 
 # Share-size cutoff used by the threshold reports when none is given (kg of RIE).
 DEFAULT_SIZE_MIN = 50.0
@@ -125,6 +125,12 @@ def route_combinations(spark: SparkSession, location: str) -> DataFrame:
     return routes.route_combinations(build_report(t).eligible, t)
 
 
+def route_listing(spark: SparkSession, location: str) -> DataFrame:
+    """Review listing: every country named for an eligible seizure by role, with how often it is listed and counted."""
+    t = load_tables(spark, location)
+    return routes.route_listing(build_report(t).eligible, t)
+
+
 # Grid ------------------------------------------------------------------------
 
 def country_year_grid(spark: SparkSession, location: str) -> DataFrame:
@@ -197,6 +203,12 @@ def split_origin_routes(spark: SparkSession, location: str) -> DataFrame:
     return origins.split_origin_routes(disc, t, t.countries)
 
 
+def origin_destination_flows(spark: SparkSession, location: str) -> DataFrame:
+    """Seizures and RIE on their way from each country of origin to each destination, by kind and year."""
+    t = load_tables(spark, location)
+    return origins.origin_destination_flows(build_report(t).eligible, t)
+
+
 # Deductions ------------------------------------------------------------------
 
 _THRESHOLD_COLUMNS = ["origin_id", "seizure_id", "kind", "country_id", "proportion",
@@ -238,34 +250,85 @@ def deduction_totals(spark: SparkSession, location: str) -> DataFrame:
 
 # Reports ---------------------------------------------------------------------
 
-def le_report(spark: SparkSession, location: str) -> DataFrame:
-    """The flagship law-enforcement report: in, adjusted out and flow ratios per country and year."""
-    return report.le_report(load_tables(spark, location))
+def _delivered(spark: SparkSession, location: str, output: str, mode: str, size_min: float = 0.0,
+               scope: Scope = DEFAULT_SCOPE, folder: str | None = None) -> DataFrame:
+    """Deliver a run's audit and one output to a folder; that output as read back, ordered by id."""
+    run = build_report(load_tables(spark, location), scope, mode, size_min)
+    outputs = {delivery.AUDIT: (), delivery.CSV: (delivery.CSV,), delivery.TABLE: (delivery.CSV, delivery.TABLE)}[output]
+    return delivery.deliver(spark, run, folder or output_dir(spark), outputs)[output][1].orderBy("id")
+
+
+def le_report(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """The flagship law-enforcement report: in, adjusted out and flow ratios per country and year.
+
+    Writes the report and its audit as CSV and replaces the published table, which it returns.
+    """
+    return _delivered(spark, location, delivery.TABLE, LE, folder=folder)
+
+
+def trade_report(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """The trade-flow report, delivered like `le_report`: destinations count in out and shield from deductions."""
+    return _delivered(spark, location, delivery.TABLE, TRADE, folder=folder)
+
+
+def threshold_report(spark: SparkSession, location: str, size_min: float = DEFAULT_SIZE_MIN,
+                     folder: str | None = None) -> DataFrame:
+    """The law-enforcement report with a share-size cutoff, written as CSV with its audit."""
+    return _delivered(spark, location, delivery.CSV, LE, size_min, folder=folder)
+
 
+def trade_threshold_report(spark: SparkSession, location: str, size_min: float = DEFAULT_SIZE_MIN,
+                           folder: str | None = None) -> DataFrame:
+    """The trade-flow report with a share-size cutoff, written as CSV with its audit."""
+    return _delivered(spark, location, delivery.CSV, TRADE, size_min, folder=folder)
 
-def trade_report(spark: SparkSession, location: str) -> DataFrame:
-    """The trade-flow report: destinations count in out and shield from deductions."""
-    return report.trade_report(load_tables(spark, location))
 
+def le_report_scoped(spark: SparkSession, location: str, year_from: int = 2000, year_to: int = 2020,
+                     status_min: int = 4, folder: str | None = None) -> DataFrame:
+    """The law-enforcement report of a chosen period and review status, as CSV with its audit; nothing is published."""
+    return _delivered(spark, location, delivery.CSV, LE, scope=Scope(year_from, year_to, status_min), folder=folder)
 
-def threshold_report(spark: SparkSession, location: str) -> DataFrame:
-    """The law-enforcement report with the default share-size cutoff."""
-    return report.threshold_report(load_tables(spark, location), DEFAULT_SIZE_MIN, mode=LE)
 
+def adjustment_audit_le(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Audit of the law-enforcement report, written as CSV: unadjusted totals beside every deduction sum."""
+    return _delivered(spark, location, delivery.AUDIT, LE, folder=folder)
 
-def trade_threshold_report(spark: SparkSession, location: str) -> DataFrame:
-    """The trade-flow report with the default share-size cutoff."""
-    return report.threshold_report(load_tables(spark, location), DEFAULT_SIZE_MIN, mode=TRADE)
 
+def adjustment_audit_trade(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Audit of the trade-flow report, written as CSV: unadjusted totals beside every deduction sum."""
+    return _delivered(spark, location, delivery.AUDIT, TRADE, folder=folder)
 
-def adjustment_audit_le(spark: SparkSession, location: str) -> DataFrame:
-    """Audit of the law-enforcement report: unadjusted totals beside every deduction sum."""
-    return build_report(load_tables(spark, location), mode=LE).audit.orderBy("id")
 
+def report_run(spark: SparkSession, location: str, scope: Scope = DEFAULT_SCOPE, size_min: float = 0.0,
+               outputs: tuple[str, ...] = delivery.OUTPUTS, folder: str | None = None) -> DataFrame:
+    """Deliver both reports with all their outputs; the totals of each output, which agree within a mode."""
+    return delivery.report_run(spark, load_tables(spark, location), folder or output_dir(spark), scope, size_min, outputs)
 
-def adjustment_audit_trade(spark: SparkSession, location: str) -> DataFrame:
-    """Audit of the trade-flow report: unadjusted totals beside every deduction sum."""
-    return build_report(load_tables(spark, location), mode=TRADE).audit.orderBy("id")
+
+def corrected_report(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Apply later corrections and withdrawals, publish the corrected report, show each figure before and after."""
+    return corrections.corrected_report(spark, load_tables(spark, location), read_changes(spark, location),
+                                        folder or work_dir(spark, "corrections"))
+
+
+def report_contributions(spark: SparkSession, location: str, mode: str = LE) -> DataFrame:
+    """What each seizure adds to each country's in or out, and what is deducted for it."""
+    return tracing.report_contributions(load_tables(spark, location), mode)
+
+
+def out_by_discoverer(spark: SparkSession, location: str, mode: str = LE) -> DataFrame:
+    """Which countries made the seizures that implicate a country, by year, after all deductions."""
+    return tracing.out_by_discoverer(load_tables(spark, location), mode)
+
+
+def top_implicated_countries(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The k countries with the largest adjusted weight out of each year."""
+    return tracing.top_implicated_countries(load_tables(spark, location), k)
+
+
+def trade_report_exempt_check(spark: SparkSession, location: str) -> DataFrame:
+    """What exempt and proposed seizures count for in both reports where a transit is a split origin too."""
+    return tracing.exempt_transit_check(load_tables(spark, location), read_exemption_proposals(spark, location))
 
 
 def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
@@ -319,6 +382,17 @@ def seizure_validation(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path).select("id", "problem")
 
 
+def repeated_seizures(spark: SparkSession, location: str) -> DataFrame:
+    """Seizures that look entered more than once, with the smallest id and the number of entries."""
+    return records.repeated_seizures(load_tables(spark, location).seizures)
+
+
+def suspect_weights(spark: SparkSession, location: str, factor: float = 50.0) -> DataFrame:
+    """Recorded weights far from the model's estimate, with the share of a country's year that rests on each."""
+    t = load_tables(spark, location)
+    return records.suspect_weights(t.seizures, t.weight_model, factor)
+
+
 def orphan_link_rows(spark: SparkSession, location: str) -> DataFrame:
     """Distinct link rows naming an unknown seizure or country."""
     return quality.orphan_link_rows(load_tables(spark, location))
@@ -332,9 +406,9 @@ def key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 # Outputs ---------------------------------------------------------------------
 
-def load_seizure_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Land the nine tables as typed tables under a fresh shared folder; counts per table."""
-    return land_tables(spark, location, work_dir(spark, "landed"))
+def load_seizure_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Land the nine tables as typed tables in a folder, where a rerun replaces them; counts per table."""
+    return land_tables(spark, location, target or f"{output_dir(spark)}/landed")
 
 
 def write_report_csv(spark: SparkSession, location: str, mode: str = LE,
@@ -381,37 +455,39 @@ def read_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 # Streams ---------------------------------------------------------------------
+# Each stream keeps its table and checkpoint in ``folder``: run again with the same folder, it goes on
+# where it stopped. Without one it starts afresh in a new shared folder.
 
 def _table_source(location: str, name: str) -> tuple[str, str]:
     """The folder of the input tables and the file name of one of them, as a stream source."""
     return location.rstrip("/"), f"{schemas.INPUTS[name][0]}.parquet"
 
 
-def streaming_seizure_quantities(spark: SparkSession, location: str) -> DataFrame:
+def streaming_seizure_quantities(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Stream the seizures table through the quantities job into a stored table."""
     from seizureflow.streaming.quantities import stream_seizure_quantities
 
-    out = work_dir(spark, "stream-quantities")
+    out = folder or work_dir(spark, "stream-quantities")
     return stream_seizure_quantities(spark, _table_source(location, "seizures"),
                                      load_tables(spark, location).weight_model,
                                      f"{out}/table", f"{out}/checkpoint")
 
 
-def streaming_in_totals(spark: SparkSession, location: str) -> DataFrame:
+def streaming_in_totals(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Stream the seizures table into running in-totals per country and year."""
     from seizureflow.streaming.quantities import stream_totals_in
 
-    out = work_dir(spark, "stream-totals")
+    out = folder or work_dir(spark, "stream-totals")
     return stream_totals_in(spark, _table_source(location, "seizures"),
                             load_tables(spark, location).weight_model,
                             f"{out}/table", f"{out}/checkpoint")
 
 
-def streaming_le_report(spark: SparkSession, location: str) -> DataFrame:
+def streaming_le_report(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
     """Stream seizures and link rows and keep the law-enforcement report current."""
     from seizureflow.streaming.report import STREAMED, stream_le_report
 
-    out = work_dir(spark, "stream-report")
+    out = folder or work_dir(spark, "stream-report")
     sources = {name: _table_source(location, name) for name in STREAMED}
     return stream_le_report(spark, sources, load_tables(spark, location), f"{out}/landed",
                             f"{out}/report", f"{out}/checkpoint", state_dir=f"{out}/state")

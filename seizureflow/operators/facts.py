@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seizureflow.functions import columns as C
-from seizureflow.operators.adjust import SUM_COLUMNS
+from seizureflow.operators.adjust import SUM_COLUMNS, reduce_totals
 from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE, Scope, check_mode
 from seizureflow.sources.tables import SeizureTables
 
@@ -87,7 +87,7 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
     """One row per (eligible seizure, country) with the country's roles and deduction candidates.
 
     Columns: the seizure's id, country_id, the seizure columns, role flags
-    (is_discoverer, is_general, is_export, is_transit, is_destination),
+    (is_discoverer, is_general, is_export, is_transit, is_destination, is_split),
     origin row counts n_raw and n_wkd, the seizure-wide flags has_raw,
     has_wkd and exempt, and for the i-th cutoff in ``size_mins`` the sums
     over the distinct split-origin rows of each kind: raw_red_i, raw_sz_i,
@@ -123,6 +123,7 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
         has("discoverer").alias("is_discoverer"), has("general").alias("is_general"),
         has("export").alias("is_export"), has("transit").alias("is_transit"),
         has("destination").alias("is_destination"), has("exempt").alias("_exempt"),
+        F.max(role.isin("raw", "worked") & F.coalesce(F.col("proportion") < 100, F.lit(False))).alias("is_split"),
         F.coalesce(F.sum(F.when(role == "raw", F.col("n"))), F.lit(0)).alias("n_raw"),
         F.coalesce(F.sum(F.when(role == "worked", F.col("n"))), F.lit(0)).alias("n_wkd"),
         *sums)
@@ -201,6 +202,37 @@ def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1) -> DataF
         "country_id", F.col("seizure_year").alias("year"), *in_cols, *cols)
 
 
+def seizure_contributions(pairs: DataFrame, mode: str = LE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """What each seizure adds to each country's in or out, and what its split origins take back.
+
+    The same rows as `contributions`, one per (seizure, country) that counts,
+    before they are summed by country and year: side is 'in' for the
+    discoverer and 'out' for a country on the route. ``carry`` names further
+    columns of ``pairs`` to keep.
+    """
+    _, in_cols = _in_columns()
+    _, out_cols = _mode_columns(mode, 1)
+    weight, count = reduce_totals("{}_0")
+    rows = pairs.select("seizure_id", "country_id", F.col("seizure_year").alias("year"), *carry, *in_cols, *out_cols)
+    is_in = F.col("sz_in") > 0
+    return rows.filter(is_in | (F.col("sz_out") > 0)).select(
+        "seizure_id", "country_id", "year", *carry,
+        F.when(is_in, "in").otherwise("out").alias("side"),
+        (F.col("sz_in") + F.col("sz_out")).alias("sz"), (F.col("wt_in") + F.col("wt_out")).alias("wt"),
+        count.cast("bigint").alias("sz_deducted"), weight.alias("wt_deducted"))
+
+
+def adjusted_out_by_mode(pairs: DataFrame) -> DataFrame:
+    """What each seizure adds to each country's out after deductions, under both modes side by side."""
+    rows = pairs.select("seizure_id", "country_id", *_mode_columns(LE, 1, "le_")[1], *_mode_columns(TRADE, 1, "trade_")[1])
+    cols = []
+    for mode in (LE, TRADE):
+        weight, count = reduce_totals(f"{mode}_{{}}_0")
+        cols += [(F.col(f"{mode}_sz_out") - count).cast("bigint").alias(f"{mode}_sz_out"),
+                 (F.col(f"{mode}_wt_out") - weight).alias(f"{mode}_wt_out")]
+    return rows.select("seizure_id", "country_id", *cols)
+
+
 def both_modes_contributions(pairs: DataFrame) -> DataFrame:
     """Contributions of each pair under both accounting modes, side by side, in one pass.
 

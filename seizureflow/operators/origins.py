@@ -134,3 +134,21 @@ def split_origin_routes(discoveries: DataFrame, tables: SeizureTables,
     return out.select("seizure_id", "discovered_country_id", "disc_code", "raw_origin", "raw_code",
                       "worked_origin", "worked_code", "exporter", "exporter_code",
                       "transit", "transit_code", "destination", "destination_code")
+
+
+def origin_destination_flows(eligible: DataFrame, tables: SeizureTables) -> DataFrame:
+    """Seizures and RIE on their way from each country of origin to each destination, by kind and year.
+
+    An origin row carries its share of the kind's RIE; one without a usable
+    share carries all of it. Equal rows count once, the same country with
+    another share counts again, and unknown destinations are one group.
+    """
+    share = F.col("proportion")
+    rows = (origins_long(tables).select("seizure_id", "kind", "country_id", "proportion").distinct()
+            .join(eligible.select("seizure_id", "destination_country_id", "seizure_year", "rie_raw", "rie_wkd"), "seizure_id"))
+    rie = F.when(F.col("kind") == "raw", F.col("rie_raw")).otherwise(F.col("rie_wkd"))
+    carried = rie * F.when(share <= 100, share).otherwise(100.0) / 100.0
+    # Several shares of one country add up within the seizure first, which then counts once.
+    key = ["kind", F.col("country_id").alias("origin"), F.col("destination_country_id").alias("destination"), F.col("seizure_year").alias("year")]
+    per_seizure = rows.groupBy("seizure_id", *key).agg(F.sum(carried).alias("wt"))
+    return per_seizure.groupBy("kind", "origin", "destination", "year").agg(F.count(F.lit(1)).alias("sz"), F.sum("wt").alias("wt"))

@@ -8,7 +8,7 @@ distinct route rows per seizure are bounded by roles x countries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seizureflow.functions import columns as C
@@ -184,3 +184,38 @@ def route_combinations(eligible: DataFrame, tables: SeizureTables,
                                    F.col("destination_country_id"))
     return out.withColumns(masked).select(
         "seizure_id", "seizure_year", "discovered_country_id", *[n for n, _ in lists], "destination")
+
+
+def route_listing(eligible: DataFrame, tables: SeizureTables) -> DataFrame:
+    """Every country named for an eligible seizure, by role, with how often it is listed and counted.
+
+    A long listing: one row per seizure, role and country, so it never
+    outgrows the link rows plus two per seizure, whereas combinations of the
+    roles grow with their product. Counted are the rows that put the country
+    on the route: none for the discoverer itself, and of transits only those
+    with an opportunity to seize. split_origin marks all rows of a seizure
+    whose raw or worked origins include a share below 100 percent.
+    """
+    true, false = F.lit(True), F.lit(False)
+    below = F.coalesce(F.col("proportion") < 100, false)
+    parts = [(tables.general_origins, "general", true, false), (tables.raw_origins, "raw", true, below),
+             (tables.worked_origins, "worked", true, below), (tables.exports, "export", true, false),
+             (tables.transits, "transit", F.coalesce("seizure_opportunity", false), false)]
+    links = None
+    for df, role, counts, split in parts:
+        part = df.select("seizure_id", F.lit(role).alias("role"), "country_id", counts.alias("_counts"), split.alias("_split"))
+        links = part if links is None else links.unionByName(part)
+    # Repeated rows collapse before they are dealt out by seizure.
+    listed = links.groupBy(*ROUTE_KEY).agg(F.count(F.lit(1)).alias("listed"), F.count(F.when(F.col("_counts"), 1)).alias("counted"),
+                                           F.max("_split").alias("_split"))
+    own = eligible.select("seizure_id", F.explode(F.array(
+        F.struct(F.lit("discoverer").alias("role"), F.col("discovered_country_id").alias("country_id")),
+        F.struct(F.lit("destination").alias("role"), F.col("destination_country_id").alias("country_id")))).alias("_r")).select(
+        "seizure_id", "_r.role", "_r.country_id", F.lit(1).cast("bigint").alias("listed"), F.lit(1).cast("bigint").alias("counted"), false.alias("_split"))
+    rows = listed.unionByName(own).join(eligible.select("seizure_id", "discovered_country_id"), "seizure_id")
+    rows = rows.withColumn("split_origin", F.max("_split").over(Window.partitionBy("seizure_id"))).filter(F.col("country_id").isNotNull())
+    codes = tables.countries.select(F.col("id").alias("country_id"), "code")
+    return rows.join(codes, "country_id", "left").select(
+        "seizure_id", "role", "country_id", "code", "listed",
+        F.when(C.differs(F.col("country_id"), F.col("discovered_country_id")), F.col("counted")).otherwise(0).cast("bigint").alias("counted"),
+        "split_origin")

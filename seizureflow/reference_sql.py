@@ -3,7 +3,7 @@
 Each constant computes one job's result directly from the input tables,
 registered as views under their file names (seizures, weight_model,
 countries, general_origins, raw_origins, worked_origins, export_countries,
-transit_countries, transit_exemptions). The SQL is deliberately naive: it
+transit_countries, transit_exemptions, exemption_proposals, seizure_changes). The SQL is deliberately naive: it
 follows the definitions row by row, with no attention to cost, so that
 tests can compare the Spark jobs against an independent statement of the
 same rules.
@@ -17,7 +17,7 @@ YF, YT, SM = DEFAULT_SCOPE.year_from, DEFAULT_SCOPE.year_to, DEFAULT_SCOPE.statu
 
 
 def _ctes(mode: str = LE, size_min: float = 0.0, scope: Scope = DEFAULT_SCOPE,
-          seizure_filter: str = "TRUE") -> str:
+          seizure_filter: str = "TRUE", seizures: str = "seizures") -> str:
     yf, yt, sm = scope.year_from, scope.year_to, scope.status_min
     exempt = ("AND NOT EXISTS (SELECT 1 FROM transit_exemptions x WHERE x.seizure_id = t.seizure_id)"
               if mode == LE else "")
@@ -29,7 +29,7 @@ s AS (
          raw_pieces, CASE WHEN isnan(raw_weight) THEN NULL ELSE raw_weight END AS raw_weight,
          worked_pieces, CASE WHEN isnan(worked_weight) THEN NULL ELSE worked_weight END AS worked_weight,
          recorded_at
-  FROM seizures WHERE {seizure_filter}),
+  FROM {seizures} WHERE {seizure_filter}),
 wm AS (SELECT DISTINCT kind, x_power, year_power, coef, power_lambda FROM weight_model),
 elig AS (
   SELECT * FROM s
@@ -433,6 +433,105 @@ SELECT ctry, year, count(*) AS n FROM report GROUP BY ctry, year
 HAVING ctry IS NULL OR year IS NULL OR count(*) > 1""")
 
 
+LE_REPORT_SCOPED_SQL = _with(f"SELECT {REPORT_COLUMNS} FROM report ORDER BY id", scope=Scope(2000, 2020, 4))
+
+CONTRIBUTIONS = """
+SELECT seizure_id, disc AS country_id, seizure_year AS year, 'in' AS side, CAST(1 AS BIGINT) AS sz, rie AS wt,
+       CAST(0 AS BIGINT) AS sz_deducted, CAST(0 AS DOUBLE) AS wt_deducted
+FROM quant WHERE disc IS NOT NULL
+UNION ALL
+SELECT i.seizure_id, i.country_id, i.seizure_year, 'out', 1, i.rie, coalesce(d.sz, 0), coalesce(d.wt, 0)
+FROM implicated i LEFT JOIN (
+  SELECT seizure_id, country_id, sum(sz_reduce) AS sz, sum(reduce + dbl) AS wt FROM crossk GROUP BY 1, 2) d
+  ON d.seizure_id = i.seizure_id AND d.country_id = i.country_id"""
+REPORT_CONTRIBUTIONS_SQL = _with(CONTRIBUTIONS)
+OUT_BY_DISCOVERER_SQL = _with(f"""
+SELECT c.country_id, q.disc AS seized_by, c.year, CAST(sum(c.sz - c.sz_deducted) AS BIGINT) AS sz_out,
+       sum(c.wt - c.wt_deducted) AS wt_out
+FROM ({CONTRIBUTIONS}) c JOIN quant q USING (seizure_id) WHERE c.side = 'out' GROUP BY ALL""")
+TOP_IMPLICATED_COUNTRIES_SQL = _with("""
+SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY round(wt_out, 6) DESC, country_id) AS INTEGER) AS rank,
+       country_id, ctry, sz_out, wt_out FROM report QUALIFY rank <= 10""")
+
+EXEMPT_TRANSIT_SQL = "SELECT seizure_id FROM transit_exemptions UNION SELECT seizure_id FROM exemption_proposals"
+
+
+def _exempted(mode: str) -> str:
+    """Contributions of one mode with the proposals exempt too."""
+    return _with(CONTRIBUTIONS, mode=mode).replace("FROM transit_exemptions x", f"FROM ({EXEMPT_TRANSIT_SQL}) x")
+
+
+TRADE_REPORT_EXEMPT_CHECK_SQL = f"""
+SELECT t.seizure_id, t.country_id,
+       CAST(CASE WHEN t.side = 'in' THEN 0 ELSE l.sz - l.sz_deducted END AS BIGINT) AS le_sz_out,
+       CASE WHEN t.side = 'in' THEN 0 ELSE l.wt - l.wt_deducted END AS le_wt_out,
+       CAST(CASE WHEN t.side = 'in' THEN 0 ELSE t.sz - t.sz_deducted END AS BIGINT) AS trade_sz_out,
+       CASE WHEN t.side = 'in' THEN 0 ELSE t.wt - t.wt_deducted END AS trade_wt_out
+FROM ({_exempted(LE)}) l JOIN ({_exempted(TRADE)}) t ON l.seizure_id = t.seizure_id AND l.country_id = t.country_id
+WHERE t.seizure_id IN ({EXEMPT_TRANSIT_SQL})
+  AND (t.seizure_id, t.country_id) IN (SELECT (seizure_id, country_id) FROM raw_origins WHERE proportion < 100
+                                       UNION SELECT (seizure_id, country_id) FROM worked_origins WHERE proportion < 100)
+  AND (t.seizure_id, t.country_id) IN (SELECT (seizure_id, country_id) FROM transit_countries WHERE seizure_opportunity)"""
+
+SUSPECT_WEIGHTS_SQL = _with("""
+SELECT k.*, CASE WHEN i.wt_in <> 0 THEN (CASE WHEN k.kind = 'worked' THEN k.weight / CAST(0.7 AS DOUBLE) ELSE k.weight END) / i.wt_in END AS in_share
+FROM (
+  SELECT e.id AS seizure_id, m.kind, CASE WHEN m.kind = 'raw' THEN e.raw_pieces ELSE e.worked_pieces END AS pieces,
+         CASE WHEN m.kind = 'raw' THEN e.raw_weight ELSE e.worked_weight END AS weight, m.w AS estimate, weight / m.w AS ratio
+  FROM elig e JOIN est m USING (id)
+  WHERE pieces > 0 AND weight > 0 AND m.w > 0 AND isfinite(m.w) AND (weight >= 50 * m.w OR weight <= m.w / 50)) k
+JOIN elig e ON e.id = k.seizure_id LEFT JOIN tin i ON i.country_id = e.disc AND i.year = e.seizure_year""")
+
+REPEATED_SEIZURES_SQL = _with("""
+SELECT a.id AS seizure_id, min(b.id) AS case_id, count(*) AS entries
+FROM s a JOIN s b ON a.seizure_year = b.seizure_year AND a.disc = b.disc
+  AND a.raw_pieces IS NOT DISTINCT FROM b.raw_pieces AND a.raw_weight IS NOT DISTINCT FROM b.raw_weight
+  AND a.worked_pieces IS NOT DISTINCT FROM b.worked_pieces AND a.worked_weight IS NOT DISTINCT FROM b.worked_weight
+WHERE a.raw_weight > 0 OR a.worked_weight > 0
+GROUP BY a.id HAVING count(*) > 1""")
+
+ROUTE_LISTING_SQL = _with("""
+SELECT l.seizure_id, l.role, l.country_id, c.code, count(*) AS listed,
+       CASE WHEN l.country_id IS NOT DISTINCT FROM q.disc THEN 0 ELSE count(*) FILTER (l.counts) END AS counted,
+       l.seizure_id IN (SELECT seizure_id FROM olong WHERE proportion < 100) AS split_origin
+FROM (SELECT seizure_id, 'general' AS role, country_id, TRUE AS counts FROM general_origins
+      UNION ALL SELECT seizure_id, kind, country_id, TRUE FROM olong
+      UNION ALL SELECT seizure_id, 'export', country_id, TRUE FROM export_countries
+      UNION ALL SELECT seizure_id, 'transit', country_id, coalesce(seizure_opportunity, FALSE) FROM transit_countries
+      UNION ALL SELECT seizure_id, 'discoverer', disc, TRUE FROM quant
+      UNION ALL SELECT seizure_id, 'destination', dest, TRUE FROM quant) l
+JOIN quant q USING (seizure_id) LEFT JOIN countries c ON c.id = l.country_id
+WHERE l.country_id IS NOT NULL GROUP BY l.seizure_id, l.role, l.country_id, c.code, q.disc""")
+
+ORIGIN_DESTINATION_FLOWS_SQL = _with("""
+SELECT o.kind, o.country_id AS origin, q.dest AS destination, q.seizure_year AS year, count(DISTINCT q.seizure_id) AS sz,
+       sum((CASE WHEN o.kind = 'raw' THEN q.rie_raw ELSE q.rie_wkd END)
+           * (CASE WHEN o.proportion <= 100 THEN o.proportion ELSE 100 END) / 100) AS wt
+FROM (SELECT DISTINCT seizure_id, kind, country_id, proportion FROM olong) o JOIN quant q USING (seizure_id) GROUP BY ALL""")
+
+CORRECTED_SEIZURES = """(
+  SELECT id, status_id, seizure_year, discovered_country_id, destination_country_id, raw_pieces, raw_weight,
+         worked_pieces, worked_weight, recorded_at
+  FROM seizures WHERE id NOT IN (SELECT seizure_id FROM seizure_changes)
+  UNION ALL
+  SELECT DISTINCT seizure_id, status_id, seizure_year, discovered_country_id, destination_country_id, raw_pieces, raw_weight,
+         worked_pieces, worked_weight, NULL
+  FROM seizure_changes c WHERE NOT withdrawn
+    AND revision = (SELECT max(revision) FROM seizure_changes d WHERE d.seizure_id = c.seizure_id))"""
+CELLS = "SELECT country_id, year, sz_in, sz_out, wt_in, wt_out FROM report"
+CORRECTED_REPORT_SQL = f"""
+SELECT country_id, year, b.sz_in AS before_sz_in, b.sz_out AS before_sz_out, b.wt_in AS before_wt_in, b.wt_out AS before_wt_out,
+       a.sz_in AS after_sz_in, a.sz_out AS after_sz_out, a.wt_in AS after_wt_in, a.wt_out AS after_wt_out
+FROM ({_with(CELLS)}) b FULL JOIN ({_with(CELLS, seizures=CORRECTED_SEIZURES)}) a USING (country_id, year)"""
+
+REPORT_RUN_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{mode}' AS mode, o.output, o.name, CAST(sum(sz_in) AS BIGINT) AS sz_in, CAST(sum(sz_out) AS BIGINT) AS sz_out,
+       sum(wt_in) AS wt_in, sum(wt_out) AS wt_out
+FROM ({_with(CELLS, mode=mode)}) r, (VALUES ('audit', '{stem}_CHK'), ('csv', '{stem}'), ('matrices', '{stem}_TABLE'),
+                                     ('table', 'szwt_{mode}_inout')) o(output, name) GROUP BY ALL"""
+    for mode, stem in ((LE, "LE_1900_2100"), (TRADE, "Trade_1900_2100")))
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result the SQL states exactly."""
     return {
@@ -490,4 +589,15 @@ def reference_sql() -> dict[str, str]:
         "streaming_seizure_quantities": SEIZURE_QUANTITIES_SQL,
         "streaming_in_totals": TOTALS_IN_SQL,
         "streaming_le_report": LE_REPORT_SQL,
+        "le_report_scoped": LE_REPORT_SCOPED_SQL,
+        "report_contributions": REPORT_CONTRIBUTIONS_SQL,
+        "out_by_discoverer": OUT_BY_DISCOVERER_SQL,
+        "top_implicated_countries": TOP_IMPLICATED_COUNTRIES_SQL,
+        "trade_report_exempt_check": TRADE_REPORT_EXEMPT_CHECK_SQL,
+        "suspect_weights": SUSPECT_WEIGHTS_SQL,
+        "repeated_seizures": REPEATED_SEIZURES_SQL,
+        "route_listing": ROUTE_LISTING_SQL,
+        "origin_destination_flows": ORIGIN_DESTINATION_FLOWS_SQL,
+        "corrected_report": CORRECTED_REPORT_SQL,
+        "report_run": REPORT_RUN_SQL,
     }

@@ -118,3 +118,15 @@ AUDIT = T.StructType(UNADJUSTED.fields + [
     T.StructField("wt_out_adj", T.DoubleType()),
     T.StructField("sz_out_adj", T.LongType()),
 ])
+
+# Columns of a seizure record that a later change replaces.
+REVISED = ("status_id", "seizure_year", "discovered_country_id", "destination_country_id",
+           "raw_pieces", "worked_pieces", "raw_weight", "worked_weight")
+
+# Later changes to seizure records; the highest revision of a seizure holds.
+CHANGES = T.StructType([
+    T.StructField("seizure_id", T.LongType()),
+    T.StructField("revision", T.IntegerType()),
+    T.StructField("withdrawn", T.BooleanType()),
+    T.StructField("revised_at", T.TimestampNTZType()),
+] + [SEIZURES[name] for name in REVISED])

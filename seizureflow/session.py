@@ -68,3 +68,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run."""
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession) -> str:
+    """The folder in the session's warehouse where jobs deliver their outputs; a rerun replaces them there."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/seizureflow"

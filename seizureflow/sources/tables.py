@@ -73,6 +73,17 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet",
                             for name in TABLE_NAMES})
 
 
+def read_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Later changes to seizure records, with NaN weights read as NULL."""
+    rows = spark.read.schema(schemas.CHANGES).parquet(f"{location.rstrip('/')}/seizure_changes.parquet")
+    return rows.replace(float("nan"), None, ["raw_weight", "worked_weight"])
+
+
+def read_exemption_proposals(spark: SparkSession, location: str) -> DataFrame:
+    """Seizures put forward for the exemption list but not decided yet."""
+    return spark.read.schema(schemas.EXEMPTIONS).parquet(f"{location.rstrip('/')}/exemption_proposals.parquet")
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
                     partition_column: str | None = None, lower: int | None = None,
                     upper: int | None = None, num_partitions: int = 1,

@@ -8,7 +8,8 @@ import os
 import duckdb
 
 VIEWS = ("seizures", "weight_model", "countries", "general_origins", "raw_origins",
-         "worked_origins", "export_countries", "transit_countries", "transit_exemptions")
+         "worked_origins", "export_countries", "transit_countries", "transit_exemptions", "exemption_proposals",
+         "seizure_changes")
 
 
 def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -14,6 +14,8 @@ from collections import Counter
 import pytest
 
 from seizureflow import jobs
+from seizureflow.plans import analysis, report, tracing
+from seizureflow.sources.tables import load_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas")
@@ -63,10 +65,21 @@ def test_quantities_read_once_with_pushed_scope_and_no_shuffle(spark, data_dir):
     assert "notes" not in read_schema and "recorded_at" not in read_schema
 
 
-@pytest.mark.parametrize("name", ["le_report", "trade_report", "threshold_report", "threshold_sweep",
-                                  "mode_comparison", "adjustment_audit_le", "inout_unadjusted_le"])
+PLANS = {
+    "le_report": report.le_report,
+    "trade_report": report.trade_report,
+    "threshold_report": lambda tables: report.threshold_report(tables, 50.0),
+    "threshold_sweep": report.threshold_sweep,
+    "mode_comparison": analysis.mode_comparison,
+    "adjustment_audit_le": lambda tables: report.build_report(tables).audit.orderBy("id"),
+    "inout_unadjusted_le": lambda tables: report.build_report(tables).unadjusted,
+    "top_implicated_countries": tracing.top_implicated_countries,
+}
+
+
+@pytest.mark.parametrize("name", PLANS)
 def test_report_plans_are_single_pass(large_plans, data_dir, name):
-    plan = plan_of(getattr(jobs, name)(large_plans, os.path.join(data_dir, "sf0.001")))
+    plan = plan_of(PLANS[name](load_tables(large_plans, os.path.join(data_dir, "sf0.001"))))
     assert not any(node in plan for node in PYTHON_NODES)
     exchanges = re.findall(r"(?<!Reused)Exchange (?:hashpartitioning|rangepartitioning|SinglePartition|RoundRobinPartitioning)", plan)
     assert len(exchanges) <= REPORT_EXCHANGES, plan
