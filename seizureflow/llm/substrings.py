@@ -9,9 +9,11 @@ equal neighbours are repeats, and the outermost suffixes of all ranges are compa
 Sorting a suffix for every byte would take many times the space of the texts. Every string of
 `length` bytes holds an anchor, the least fingerprint among its parts of `PART` bytes, and equal
 strings hold it at the same place. Neighbouring suffixes with one anchor make a run, which is first
-sorted as a whole, as one longer string. Only where a whole run has no copy, but its anchor has, are
-the suffixes of the run sorted one by one, with those of one run for each string of that anchor that
-has copies. This finds the same strings as sorting all of them.
+sorted as a whole, as one longer string. Only where a whole run has no copy, but its anchor has, is
+the run cut into blocks of WIDTH suffixes at fixed distances from the anchor. They are sorted in the
+same way, with those of one run for each string of that anchor that has copies. A block without a
+copy is cut into single suffixes only if the bytes that all its strings share stand elsewhere too.
+This finds the same strings as sorting all of them.
 
 Null texts count as empty. Texts shorter than `length` lose nothing. Rows must have different ids.
 """
@@ -35,6 +37,10 @@ INVERSE = _U64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 #: Low bits of an anchor's rank that hold its place.
 PLACE_BITS = 30
 SUFFIX = "doc_id long, start long, last long, token1 long, token2 long"
+#: What else is known of runs and blocks: the fingerprint that equal strings share, the anchor's place and the run's start.
+SHARED = f"{SUFFIX}, anchor long, place long, run long"
+#: Suffixes in a block.
+WIDTH = 16
 
 
 class Fingerprints:
@@ -63,12 +69,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(right[: len(values) - width + 1], left[width - 1 : len(values)])
 
 
-def _suffix_batch(ids: pa.Array, doc: np.ndarray, texts: tx.Texts, prints: Fingerprints, first: np.ndarray, last: np.ndarray,
+def _suffix_batch(ids: pa.Array, doc: np.ndarray, begin: np.ndarray, prints: Fingerprints, first: np.ndarray, last: np.ndarray,
                   length: int, **more: np.ndarray) -> pa.RecordBatch:
-    """Suffixes first to last (places in the whole piece) as one record each: their common string."""
+    """Suffixes first to last (places in the whole piece) as one record each: their common string. begin: where their documents start."""
     half = length // 2
     own = {"token1": prints.of(first, half), "token2": prints.of(first + half, last - first + length - half), **more}
-    places = [pa.array(x - texts.offsets[doc]) for x in (first, last)]
+    places = [pa.array(x - begin) for x in (first, last)]
     return pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), *places, *(pa.array(x.view(np.int64)) for x in own.values())],
                                       names=["doc_id", "start", "last", *own])
 
@@ -90,23 +96,44 @@ def _runs(length: int, part: int):
             if len(start):
                 cut = np.flatnonzero((np.diff(anchor) != 0) | (np.diff(doc) != 0)) + 1
                 first, last = np.append(0, cut), np.append(cut, len(start)) - 1
-                yield _suffix_batch(batch.column("doc_id"), doc[first], texts, prints, start[first], start[last], length, anchor=parts[anchor[first]])
+                yield _suffix_batch(batch.column("doc_id"), doc[first], texts.offsets[doc[first]], prints, start[first], start[last], length,
+                                    anchor=parts[anchor[first]], place=anchor[first] - texts.offsets[doc[first]], run=start[first] - texts.offsets[doc[first]])
     return run
 
 
-def _single_suffixes(length: int):
+def _excerpts(length: int):
+    """The bytes of each run's strings, so that later steps need no whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tx.pieces(batches):
             texts = tx.texts_of(batch.column("text"))
             runs = batch.column("runs")
             doc = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
-            first, last = (x.to_numpy() for x in runs.flatten().flatten())
-            n = last - first + 1
-            doc, place = np.repeat(doc, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
+            first, last, place = runs.flatten().flatten()
+            begin = texts.offsets[doc] + first.to_numpy()
+            data = [texts.data[x:y].tobytes() for x, y in zip(begin, begin + last.to_numpy() - first.to_numpy() + length)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), first, first, last, place, pa.array(data, pa.binary())],
+                                             names=["doc_id", "run", "start", "last", "place", "text"])
+    return run
+
+
+def _blocks(length: int, width: int):
+    """Suffixes start to last of each excerpt, cut into blocks at multiples of `width` bytes from the anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.pieces(batches):
+            texts = tx.texts_of(batch.column("text"))
+            if not batch.num_rows:
+                continue
+            run, start, last, place = (batch.column(c).to_numpy() for c in ("run", "start", "last", "place"))
+            least, most = (place - last) // width, (place - start) // width
+            n = most - least + 1
+            row = np.repeat(np.arange(batch.num_rows), n)
+            block = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + least[row]
+            begin = (texts.offsets[:-1] - run)[row]
+            first = np.maximum(start[row], place[row] - block * width - width + 1) + begin
+            end = np.minimum(last[row], place[row] - block * width) + begin
             prints = Fingerprints(texts.data)
-            for at in range(0, len(doc), 1 << 18):
-                own, start = doc[at : at + (1 << 18)], place[at : at + (1 << 18)] + texts.offsets[doc[at : at + (1 << 18)]]
-                yield _suffix_batch(batch.column("doc_id"), own, texts, prints, start, start, length)
+            common = prints.of(place[row] - block * width + begin, length - width + 1)
+            yield _suffix_batch(batch.column("doc_id"), row, begin, prints, first, end, length, anchor=common, place=place[row], run=run[row])
     return run
 
 
@@ -145,41 +172,59 @@ def repeated(suffixes: DataFrame) -> DataFrame:
     return found.where("equal").select("doc_id", "start", "last").union(across.select("doc_id", "start", "last"))
 
 
-def _remove(length: int):
+def compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs or blocks with a copy (doc_id, start, last), and those to be cut further (doc_id, run, start, last, place)."""
+    whole = stored(repeated(rows), "repeated")
+    shared = rows.groupBy("anchor").count().where("count > 1")
+    place, kept = ["doc_id", "start"], ["doc_id", "run", "start", "last", "place"]
+    rest = stored(rows.join(shared, "anchor", "left_semi").join(whole, place, "left_anti").drop("token1", "token2"), "rest")
+    copied = (rows.join(rest.select("anchor").distinct(), "anchor", "left_semi").join(whole, place, "left_semi")
+              .groupBy("anchor", "token1", "token2", F.expr("last - start")).agg(F.min(F.struct(*kept)).alias("one")).select("one.*"))
+    return whole, rest.select(*kept).union(copied)
+
+
+def _spans(length: int):
+    """Maximal removed runs (start, end) of each document from its repeated suffixes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tx.pieces(batches):
-            texts = tx.texts_of(batch.column("text"))
-            rows = []
-            for i, runs in enumerate(batch.column("runs")):
-                data = texts.data[texts.offsets[i] : texts.offsets[i + 1]]
-                kept, spans = data.tobytes(), 0
-                if runs.is_valid and len(runs.values):
-                    first, last = (x.to_numpy() for x in runs.values.flatten())
-                    steps = np.bincount(first, minlength=len(data) + 1) - np.bincount(last + length, minlength=len(data) + 1)
-                    gone = np.cumsum(steps)[:-1] > 0
-                    spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                    kept = data[~gone].tobytes()
-                rows.append((len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(zip(*rows), kinds))],
-                                             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+        for batch in batches:
+            lists = []
+            for found in batch.column("runs"):
+                first, last = (x.to_numpy() for x in found.values.flatten())
+                order = np.argsort(first, kind="stable")
+                first, end = first[order], np.maximum.accumulate(last[order] + length)
+                new = np.append(True, first[1:] > end[:-1])
+                lists.append([{"start": int(x), "end": int(y)} for x, y in zip(first[new], end[np.append(new[1:], True)])])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lists, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
+                                             names=["doc_id", "spans"])
     return run
 
 
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tx.pieces(batches):
+        texts = tx.texts_of(batch.column("text"))
+        rows = []
+        for i, spans in enumerate(batch.column("spans").to_pylist()):
+            data = texts.data[texts.offsets[i] : texts.offsets[i + 1]].tobytes()
+            ends = [0, *(x for span in spans or [] for x in (span["start"], span["end"])), len(data)]
+            kept = b"".join(data[x:y] for x, y in zip(ends[::2], ends[1::2]))
+            rows.append((len(data), len(data) - len(kept), len(spans or []), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, kind) for x, kind in zip(zip(*rows), kinds))],
+                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
+
+
 def remove_repeats(docs: DataFrame, length: int = 400, part: int = 100) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and kept (the rest as text;
     a character cut in two reads as U+FFFD) of every document."""
     docs = docs.select("doc_id", "text")
-    runs = stored(docs.mapInArrow(_runs(length, part), f"{SUFFIX}, anchor long"), "runs")
-    whole = stored(repeated(runs), "repeated-runs")
-    shared = runs.groupBy("anchor").count().where("count > 1")
-    place = ["doc_id", "start"]
-    rest = stored(runs.join(shared, "anchor", "left_semi").join(whole, place, "left_anti"), "rest")
-    copied = (runs.join(rest.select("anchor").distinct(), "anchor", "left_semi").join(whole, place, "left_semi")
-              .groupBy("anchor", "token1", "token2", F.expr("last - start")).agg(F.min(F.struct(*place, "last")).alias("one")).select("one.*"))
-    rest = rest.select(*place, "last").union(copied)
-    by_doc = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "last")).alias("runs"))
-    single = stored(docs.join(by_doc(rest), "doc_id").mapInArrow(_single_suffixes(length), SUFFIX), "suffixes")
-    found = by_doc(whole.union(repeated(single)))
-    return docs.join(found, "doc_id", "left").mapInArrow(
-        _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    by_doc = lambda rows, *columns: rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("runs"))
+    runs, rest = compared(stored(docs.mapInArrow(_runs(length, part), SHARED), "runs"))
+    excerpts = stored(docs.join(by_doc(rest, "start", "last", "place"), "doc_id").mapInArrow(
+        _excerpts(length), "doc_id long, run long, start long, last long, place long, text binary"), "excerpts")
+    blocks, rest = compared(stored(excerpts.mapInArrow(_blocks(length, WIDTH), SHARED), "blocks"))
+    cut = excerpts.select("doc_id", "run", "text").join(rest, ["doc_id", "run"])
+    single = repeated(stored(cut.mapInArrow(_blocks(length, 1), SHARED).select("doc_id", "start", "last", "token1", "token2"), "suffixes"))
+    spans = stored(by_doc(runs.union(blocks).union(single), "start", "last").mapInArrow(
+        _spans(length), "doc_id long, spans array<struct<start: long, end: long>>"), "spans")
+    return docs.join(spans, "doc_id", "left").mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
