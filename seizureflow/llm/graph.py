@@ -1,7 +1,11 @@
-"""Connected components of a graph whose edges may be as many as the documents."""
+"""Connected components of a graph whose edges may be as many as the documents, and other steps over keyed tables."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from seizureflow.session import work_dir
@@ -38,3 +42,31 @@ def components(edges: DataFrame) -> DataFrame:
         smaller = (larger.join(least, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
                    .union(least.select("u", "least")))
         edges = stored(smaller.where("u <> v").distinct(), "edges")
+
+
+#: Bits of the map that `named_by` sends to the tasks; a fixed size of 4 MB.
+MAP_BITS = 1 << 25
+
+
+def with_slot(rows: DataFrame) -> DataFrame:
+    """Rows with the place of their doc_id in the map."""
+    return rows.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)))
+
+
+def named_by(ids: DataFrame) -> Callable[[Iterator[pa.RecordBatch], bool], Iterator[pa.RecordBatch]]:
+    """A filter for the batches of `with_slot`: rows whose doc_id may be among ids, or surely is not.
+
+    It spares a join the rows that it wouldn't match, texts above all. With more ids than the map has
+    bits it spares few, and the join takes them as it would have anyway.
+    """
+    word = F.col("slot").cast("long")
+    words = with_slot(ids.select("doc_id")).groupBy(F.shiftright(word, 5).cast("int").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(slot % 32 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(MAP_BITS // 32, "<u4")
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    def keep(batches: Iterator[pa.RecordBatch], named: bool) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            yield batch.filter(pa.array((bits[slot >> 5] >> (slot & 31) & 1 == 1) == named)).drop_columns(["slot"])
+    return keep

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from seizureflow.llm import text as tx
-from seizureflow.llm.graph import stored
+from seizureflow.llm.graph import named_by, stored, with_slot
 
 _U64 = np.uint64
 #: An odd factor and its inverse modulo 2**64.
@@ -175,11 +175,13 @@ def repeated(suffixes: DataFrame) -> DataFrame:
 def compared(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs or blocks with a copy (doc_id, start, last), and those to be cut further (doc_id, run, start, last, place)."""
     whole = stored(repeated(rows), "repeated")
-    shared = rows.groupBy("anchor").count().where("count > 1")
     place, kept = ["doc_id", "start"], ["doc_id", "run", "start", "last", "place"]
-    rest = stored(rows.join(shared, "anchor", "left_semi").join(whole, place, "left_anti").drop("token1", "token2"), "rest")
-    copied = (rows.join(rest.select("anchor").distinct(), "anchor", "left_semi").join(whole, place, "left_semi")
-              .groupBy("anchor", "token1", "token2", F.expr("last - start")).agg(F.min(F.struct(*kept)).alias("one")).select("one.*"))
+    # copies go first, so that no anchor of very many copies is joined as a whole
+    alone = rows.join(whole, place, "left_anti").select("anchor", *kept)
+    shared = rows.groupBy("anchor").count().where("count > 1")
+    rest = stored(alone.join(shared, "anchor", "left_semi"), "rest")
+    classes = rows.join(whole, place, "left_semi").groupBy("anchor", "token1", "token2", F.expr("last - start")).agg(F.min(F.struct(*kept)).alias("one"))
+    copied = classes.join(rest.select("anchor").distinct(), "anchor", "left_semi").select("one.*")
     return whole, rest.select(*kept).union(copied)
 
 
@@ -219,12 +221,17 @@ def remove_repeats(docs: DataFrame, length: int = 400, part: int = 100) -> DataF
     docs = docs.select("doc_id", "text")
     by_doc = lambda rows, *columns: rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("runs"))
     runs, rest = compared(stored(docs.mapInArrow(_runs(length, part), SHARED), "runs"))
-    excerpts = stored(docs.join(by_doc(rest, "start", "last", "place"), "doc_id").mapInArrow(
+    keep = named_by(rest)
+    cut = with_slot(docs).mapInArrow(lambda batches: keep(batches, True), docs.schema)
+    excerpts = stored(cut.join(by_doc(rest, "start", "last", "place"), "doc_id").mapInArrow(
         _excerpts(length), "doc_id long, run long, start long, last long, place long, text binary"), "excerpts")
     blocks, rest = compared(stored(excerpts.mapInArrow(_blocks(length, WIDTH), SHARED), "blocks"))
     cut = excerpts.select("doc_id", "run", "text").join(rest, ["doc_id", "run"])
     single = repeated(stored(cut.mapInArrow(_blocks(length, 1), SHARED).select("doc_id", "start", "last", "token1", "token2"), "suffixes"))
     spans = stored(by_doc(runs.union(blocks).union(single), "start", "last").mapInArrow(
         _spans(length), "doc_id long, spans array<struct<start: long, end: long>>"), "spans")
-    return docs.join(spans, "doc_id", "left").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
+    touched = named_by(spans)
+    result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    cut = with_slot(docs).mapInArrow(lambda batches: touched(batches, True), docs.schema).join(spans, "doc_id", "left")
+    whole = with_slot(docs).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return cut.mapInArrow(_remove, result).union(whole.mapInArrow(lambda batches: _remove(touched(batches, False)), result))
