@@ -84,7 +84,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A sample of four fifths of the documents, weighted towards those labelled as good."""
     good = read(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return resampling.resample(read(spark, folder, "documents"), good)
+    return resampling.resample(read(spark, folder, "documents"), good, evidence=20.0)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

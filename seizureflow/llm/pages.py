@@ -4,9 +4,10 @@ Pages are read as lines, one for each block of text. Within a host they are orde
 compared with their neighbour: the longest common subsequence aligns their lines, and lines that both
 have are the site's, not the page's. Furniture that names itself in the markup (menus, footers,
 adverts, ...) often has other words on each page; it is aligned by its place in the markup, and left
-out on pages without a neighbour too. Shared lines inside an article or main element go as well,
-unless they are half of its text or more: then the neighbour is a near copy, and they are the page's
-own. So is the text of pages of which a neighbour shares every line.
+out on pages without a neighbour too. Inside an article or main element a shared line goes only if
+most pages of the host have it: two articles may well share a paragraph. It stays if shared lines are
+half of the text or more: then the neighbour is a near copy, and they are the page's own. So is the
+text of pages of which a neighbour shares every line.
 
 Null and empty html has no text. Pages without a host are compared with each other. Only hashes of
 lines are sorted and compared, so a host of any size is spread over many tasks.
@@ -36,7 +37,7 @@ EMPTY = set("area base br col embed hr img input link meta source track wbr".spl
 FURNITURE = set("nav header footer aside form menu button select dialog".split())
 #: Words in a class, id or role that mark furniture.
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?\b_*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
-                   r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|comments?|disqus|related|share|social|search|login|complementary|contentinfo)(?:\b|_)", re.I)
+                   r"nav\w*|menu|breadcrumbs?|sidebar|(?<!article[-_])(?<!entry[-_])(?<!post[-_])(?<!story[-_])(?:footer|header)|comments?|disqus|related|share|social|search|login|complementary|contentinfo)(?:\b|_)", re.I)
 MAIN = {"article", "main"}
 #: Share of the text in article and main elements from which a neighbour that has it is a near copy.
 NEAR_COPY = 0.5
@@ -128,13 +129,13 @@ def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _shared_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, shared = [], []
-        for page, keys, open_, main, sizes, other in zip(*(batch.column(c).to_pylist() for c in ("page_id", "keys", "open", "main", "sizes", "other"))):
+        for page, keys, open_, main, sizes, other, site in zip(*(batch.column(c).to_pylist() for c in ("page_id", "keys", "open", "main", "sizes", "other", "site"))):
             same = set(common_lines(keys, other))
             if same.issuperset(open_) and same.issuperset(main):
                 continue
             gone = [i for i in open_ if i in same]
             if sum(size for i, size in zip(main, sizes) if i in same) < NEAR_COPY * sum(sizes):
-                gone += [i for i in main if i in same]
+                gone += [i for i in main if i in same and keys[i] in (site or ())]
             if gone:
                 ids.append(page)
                 shared.append(gone)
@@ -160,12 +161,16 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     order = _numbered(lines, "host", "path", "page_id")
     # neighbours are pairs in the order of each host; an odd last page is compared with the one before it
     hosts = order.groupBy("host").agg(F.min("number").alias("first"), F.count("*").alias("pages"))
+    # lines that most pages have in their main text; a host has at most twice as many as a page has lines
+    own = lines.select("host", F.explode(F.array_distinct(F.transform("main", lambda i: F.col("keys")[i]))).alias("key")).groupBy("host", "key").agg(F.count("*").alias("n"))
+    site = own.join(hosts, "host").where("2 * n > pages").groupBy("host").agg(F.collect_list("key").alias("site"))
+    hosts = hosts.join(site, "host", "left")
     nth = F.col("number") - F.col("first")
     pair = F.greatest(F.lit(0), F.least(F.floor(nth / 2), F.floor(F.col("pages") / 2) - 1))
     within = Window.partitionBy("host", "pair").orderBy("number")
     # dealt by pair, so that a large host doesn't land in one task
     paired = order.join(hosts, "host").withColumn("pair", pair).repartition("host", "pair").withColumn("other", F.coalesce(F.lead("keys").over(within), F.lag("keys").over(within)))
-    gone = stored(paired.where("other is not null and size(open) + size(main) > 0").select("page_id", "keys", "open", "main", "sizes", "other")
+    gone = stored(paired.where("other is not null and size(open) + size(main) > 0").select("page_id", "keys", "open", "main", "sizes", "other", "site")
                   .mapInArrow(_shared_lines, "page_id long, gone array<int>"), "shared-lines")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,10 @@
 """Importance resampling of documents towards a target set by hashed n-gram models.
 
 Words and word pairs are hashed into a fixed number of slots. One smoothed bag-of-slots model is
-counted over a bounded sample of the target texts, one over all raw texts. A document's weight is the mean log ratio of
-the two over its n-grams; adding Gumbel noise to it and keeping the k largest samples k documents
-without replacement, with chances in proportion to their weights.
+counted over all target texts, one over all raw texts. A document's weight is the log ratio of the
+chances that the two give it; adding Gumbel noise to it and keeping the k largest samples k documents
+without replacement, with chances in proportion to their weights. Long texts have extreme weights, so
+`evidence` may set how many n-grams' worth of their mean log ratio counts instead of all of them.
 
 Null, empty and wordless texts have weight 0, as an average text has. The noise is a hash of doc_id
 and the seed, so a rerun keeps the same documents, and copies of one text may fare differently.
@@ -18,15 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from seizureflow.llm import text as tx
-from seizureflow.llm.graph import stored
+from seizureflow.llm.graph import named_by, stored, with_slot
 
 SLOTS = 1 << 16
 #: Occurrences added to each slot of both models, in all, divided evenly.
 SMOOTHING = float(SLOTS)
-#: How many n-grams' worth of evidence a document's mean log ratio counts as.
-EVIDENCE = 20.0
-#: Texts that the target's model is counted over, at most; chosen by a hash of their id.
-MAX_TARGET = 100_000
 #: Rows ranked exactly at the border between kept and dropped documents, at most.
 BORDER_ROWS = 100_000
 
@@ -38,35 +35,35 @@ def _slots(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
     return ((np.append(hashes, pairs)) & np.uint64(SLOTS - 1)).astype(np.int64), np.append(words.doc, doc)
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int64)
-    for batch in tx.pieces(batches):
-        slots, doc = _slots(tx.texts_of(batch.column("text")))
-        target = batch.column("target").to_numpy(zero_copy_only=False)[doc]
-        counts[0] += np.bincount(slots, minlength=SLOTS)
-        counts[1] += np.bincount(slots[target], minlength=SLOTS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(counts[0]), pa.array(counts[1])], names=["slot", "raw", "target"])
+def _counted(texts: DataFrame) -> np.ndarray:
+    """Occurrences of each slot in all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in tx.pieces(batches):
+            counts += np.bincount(_slots(tx.texts_of(batch.column("text")))[0], minlength=SLOTS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOTS)), pa.array(counts)], names=["slot", "n"])
+
+    rows = texts.mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS)
+    counts[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
-def log_weights(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+def log_weights(docs: DataFrame, target_ids: DataFrame, evidence: float | None = None) -> DataFrame:
     """doc_id and log_weight of every document; target_ids: doc_id of the texts to resemble."""
     docs = docs.select("doc_id", "text")
-    chosen = target_ids.select("doc_id", F.lit(True).alias("target")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET)
-    marked = docs.join(F.broadcast(chosen), "doc_id", "left")
-    rows = (marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInArrow(_counts, "slot long, raw long, target long")
-            .groupBy("slot").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow())
-    ratio = np.zeros(SLOTS)
-    raw, target = (rows[c].to_numpy().astype(float) for c in ("raw", "target"))
-    if target.sum():
-        raw, target = ((n + SMOOTHING / SLOTS) / (n.sum() + SMOOTHING) for n in (raw, target))
-        ratio[rows["slot"].to_numpy()] = np.log(target / raw)
+    keep = named_by(target_ids)
+    target = with_slot(docs).mapInArrow(lambda batches: keep(batches, True), docs.schema).join(target_ids.select("doc_id"), "doc_id", "left_semi")
+    counts, ratio = [_counted(texts.select("text")) for texts in (target, docs)], np.zeros(SLOTS)
+    if counts[0].sum():
+        ratio = np.log(np.divide(*((n + SMOOTHING / SLOTS) / (n.sum() + SMOOTHING) for n in counts)))
 
     def run(batches):
         for batch in tx.pieces(batches):
             slots, doc = _slots(tx.texts_of(batch.column("text")))
             n = np.bincount(doc, minlength=batch.num_rows)
             total = np.bincount(doc, ratio[slots], batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(EVIDENCE * total / np.maximum(n, 1))], names=["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total if evidence is None else evidence * total / np.maximum(n, 1))], names=["doc_id", "log_weight"])
 
     return docs.mapInArrow(run, "doc_id long, log_weight double")
 
@@ -94,8 +91,9 @@ def largest(rows: DataFrame, k: int, column: str, tie: str) -> DataFrame:
     return rows.where(value >= high).unionByName(between.orderBy(value.desc(), tie).limit(max(0, k - above)))
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.8, seed: int = 0,
+             evidence: float | None = None) -> DataFrame:
     """doc_id and log_weight of a sample with `share` of the documents (rounded up), weighted towards the target."""
     even = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    keyed = stored(log_weights(docs, target_ids).withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(even))), "weights")
+    keyed = stored(log_weights(docs, target_ids, evidence).withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(even))), "weights")
     return largest(keyed, int(np.ceil(share * keyed.count())), "gumbel_key", "doc_id")

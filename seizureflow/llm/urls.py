@@ -19,7 +19,9 @@ from seizureflow.llm.graph import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 ALLOW, BLOCK = "allow", "block"
-ROUNDS, DAMPING, THRESHOLD = 12, 0.85, 0.0
+DAMPING, THRESHOLD = 0.85, 0.0
+#: Ranks are passed on until they change by less than this in all.
+TOLERANCE = 1e-4
 
 
 def host_of(url: Column) -> Column:
@@ -51,11 +53,12 @@ def host_ranks(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     both = stored(both.join(both.groupBy("kind", "host").count(), ["kind", "host"]), "links")
     totals = seeds.groupBy(F.col("verdict").alias("kind")).agg(F.count("*").alias("n"))
     start = stored(seeds.withColumnRenamed("verdict", "kind").join(totals, "kind").select("kind", "host", (1 / F.col("n")).alias("rank")), "seeds")
-    ranks = start
-    if not both.isEmpty():
-        for _ in range(ROUNDS):
-            passed = both.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") / F.col("count")).alias("rank"))
-            ranks = stored(passed.union(start.withColumn("rank", (1 - DAMPING) * F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+    ranks, change = start, 0.0 if both.isEmpty() else 1.0
+    while change >= TOLERANCE:
+        passed = both.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (DAMPING * F.col("rank") / F.col("count")).alias("rank"))
+        before, given = ranks.withColumn("rank", -F.col("rank")), start.withColumn("rank", (1 - DAMPING) * F.col("rank"))
+        ranks = stored(passed.union(given).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+        change = ranks.union(before).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("rank")).agg(F.sum("rank")).first()[0] or 0.0
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
     return ranks.groupBy("host").agg(of(ALLOW).alias("trust"), of(BLOCK).alias("distrust"))
 
