@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from seizureflow.llm import text as tx
+from seizureflow.llm.graph import stored
 
 #: Items in one index; a larger benchmark is searched in several turns, so tasks hold a bounded index.
 INDEX_ITEMS = 50_000
@@ -37,6 +38,35 @@ K1, B = 1.2, 0.75
 _SIEVE = np.uint64((1 << 18) - 1)
 
 
+class Statistics(NamedTuple):
+    """Of all items, whatever index they are in: their number, mean and greatest length, and how many hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    terms: np.ndarray
+    counts: np.ndarray
+
+
+def statistics_of(items: DataFrame) -> Statistics:
+    """Counted by Spark; only a number for each term of the items reaches the driver."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tx.pieces(batches):
+            texts = tx.texts_of(batch.column("text"))
+            words = tx.words_of(texts, tx.LETTER_OR_DIGIT)
+            pairs = np.unique(np.stack([words.doc.astype(np.uint64), tx.hash_words(texts, words)]), axis=1)
+            lengths = np.bincount(words.doc, minlength=batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(lengths), tx.list_column(pairs[1].view(np.int64), pairs[0].astype(np.int64), batch.num_rows, pa.int64())],
+                                             names=["length", "terms"])
+
+    rows = stored(items.select("text").mapInArrow(run, "length long, terms array<long>"), "item-terms")
+    total = rows.agg(F.count("*"), F.avg("length"), F.max("length")).first()
+    found = rows.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    terms = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Statistics(total[0], total[1] or 1.0, total[2] or 0, terms[order], found["count"].to_numpy()[order])
+
+
 class Index(NamedTuple):
     """terms: sorted hashes. Postings are ordered by term and item: key = term * n_items + item.
     sieve: whether any term's hash has these low bits. Bounds are ordered by term and block: the largest
@@ -76,16 +106,16 @@ def _part_grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return pairs[0], pairs[1].astype(np.int64)
 
 
-def build_index(item_ids: np.ndarray, item_texts: list[str]) -> Index:
+def build_index(item_ids: np.ndarray, item_texts: list[str], known: Statistics) -> Index:
     texts = tx.texts_of(pa.array(item_texts, pa.string()))
     words = tx.words_of(texts, tx.LETTER_OR_DIGIT)
     n, length = len(item_texts), np.bincount(words.doc, minlength=len(item_texts))
     terms, term = np.unique(tx.hash_words(texts, words), return_inverse=True)
     keys, tf = np.unique(term * n + words.doc, return_counts=True)
     term, item = np.divmod(keys, n)
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (n - df + 0.5) / (df + 0.5))
-    impacts = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(length.mean(), 1)))
+    df = known.counts[np.searchsorted(known.terms, terms)]
+    idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
+    impacts = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[item] / max(known.mean, 1)))
     impacts /= np.bincount(item, impacts, n)[item]
     # per item, its commonest terms, as long as they stay within their share
     order = np.lexsort((-df[term], item))
@@ -105,7 +135,7 @@ def build_index(item_ids: np.ndarray, item_texts: list[str]) -> Index:
         text = (text or "").strip()
         cut = max((text.rfind(mark, 0, len(text) - 1) for mark in (". ", "? ", "! ", ".\n", "?\n", "!\n")), default=-1)
         parts += [text[: cut + 1], text[cut + 1 :]] if cut >= 0 else [text, ""]
-    return Index(item_ids, terms, sieve, keys, impacts, bound_first, bound_keys % blocks, bounds, max(64, int(length.max(initial=0))), *_part_grams(parts))
+    return Index(item_ids, terms, sieve, keys, impacts, bound_first, bound_keys % blocks, bounds, max(64, known.longest), *_part_grams(parts))
 
 
 def _candidates(index: Index, term: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,16 +213,19 @@ def _search(index: Index):
     return run
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
     """One row per document and test item that it contains: doc_id, item_id, score (share of the
     item's own BM25 score in the best passage), question_overlap and answer_overlap."""
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text rlike '[0-9A-Za-z\\\\x{80}-\\\\x{10FFFF}]'")
-    turns = -(-items.count() // INDEX_ITEMS)
+    items = items.distinct()
+    known = statistics_of(items)
+    turns = -(-known.items // index_items)
     found = docs.sparkSession.createDataFrame([], schema)
     for turn in range(turns):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).distinct().orderBy("item_id", "text").toPandas()
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(turns)) == turn).orderBy("item_id", "text").toPandas()
         if len(rows):
-            found = found.union(docs.mapInArrow(_search(build_index(rows["item_id"].to_numpy(np.int64), rows["text"].tolist())), schema))
+            index = build_index(rows["item_id"].to_numpy(np.int64), rows["text"].tolist(), known)
+            found = found.union(stored(docs.mapInArrow(_search(index), schema), "leaks"))  # so that one index is held at a time
     return found.groupBy("doc_id", "item_id").agg(*(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")))
