@@ -38,6 +38,8 @@ ASSIGNED = (rf"""(?<=[\s=:>"'`])(?=\S)(?<={ASSIGNMENT})(?<={NAME}\\?["'`]?\s{{0,
 CANDIDATE = f"{KEY_BLOCK}|{ASSIGNED}|{RUN}"
 #: Characters of text before a candidate in which neighbouring words count.
 CONTEXT = 64
+#: Candidates whose places are worked out together.
+GROUP = 128
 #: Labelled findings of each kind used for training, at most; chosen by a hash of their value.
 MAX_LABELLED = 20_000
 #: Words that names and placeholders are made of.
@@ -62,8 +64,12 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per place of a candidate: doc_id, value, start (from 0) and before (the text before it)."""
     # the text is read as gaps and candidates by turns, which gives each place without searching for it
     gaps = F.split("text", F.lit(CANDIDATE), -1)
-    turns = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"))
-    nothing = F.expr("named_struct('end', 0, 'tail', '', 'found', cast(array() as array<struct<value: string, start: int, before: string>>))")
+    zipped = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"))
+    read = docs.select("doc_id", F.filter(zipped, lambda turn: turn["value"].isNotNull()).alias("turns")).where("size(turns) > 0")
+    turns, nothing = F.col("turns"), F.expr("cast(array() as array<struct<value: string, start: int, before: string>>)")
+
+    def length(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda total, turn: total + F.length(turn["gap"]) + F.length(turn["value"]))
 
     def step(state: Column, turn: Column) -> Column:
         start = state["end"] + F.length(turn["gap"])
@@ -72,8 +78,18 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         return F.struct((start + F.length(turn["value"])).alias("end"), F.right(F.concat(before, turn["value"]), F.lit(CONTEXT)).alias("tail"),
                         F.concat(state["found"], F.array(place)).alias("found"))
 
-    found = F.aggregate(F.filter(turns, lambda turn: turn["value"].isNotNull()), nothing, step, lambda state: state["found"])
-    return docs.select("doc_id", F.explode(found).alias("place")).select("doc_id", "place.*")
+    def places(k: Column) -> Column:
+        # the turns before a group give its first candidates their context; each has a character at least
+        lead = F.least(k * GROUP, F.lit(CONTEXT))
+        begin = F.aggregate(F.slice("lengths", F.lit(1), k), F.lit(0), lambda total, n: total + n) - length(F.slice(turns, k * GROUP + 1 - lead, lead))
+        state = F.struct(begin.alias("end"), F.lit("").alias("tail"), nothing.alias("found"))
+        found = F.aggregate(F.slice(turns, k * GROUP + 1 - lead, lead + GROUP), state, step, lambda last: last["found"])
+        return F.slice(found, lead + 1, F.lit(GROUP))
+
+    # in groups, as each step copies what its group has found so far
+    groups = F.sequence(F.lit(0), F.floor((F.size("turns") - 1) / GROUP).cast("int"))
+    read = read.withColumn("lengths", F.transform(groups, lambda k: length(F.slice(turns, k * GROUP + 1, F.lit(GROUP)))))
+    return read.select("doc_id", F.explode(F.flatten(F.transform(groups, places))).alias("place")).select("doc_id", "place.*")
 
 
 def _stands_for_secret() -> Column:
@@ -148,7 +164,8 @@ def redact(docs: DataFrame, secrets: DataFrame, mark: str = "<secret>") -> DataF
     quoted = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
     pattern = F.when(value.rlike(PLAIN), F.concat(F.lit(f"(?<={ASSIGNMENT})"), quoted, F.lit("(?![A-Za-z0-9])"))).otherwise(quoted)
     longest_first = F.sort_array(F.collect_set(F.struct(F.length("value").alias("size"), pattern.alias("pattern"))), asc=False)
-    found = secrets.groupBy(F.col("doc_id").alias("secret_doc")).agg(F.array_join(longest_first["pattern"], "|").alias("secret_values"))
-    text = F.regexp_replace("text", F.col("secret_values"), F.lit(mark.replace("\\", "\\\\").replace("$", "\\$")))
-    joined = docs.join(found, F.col("doc_id") == F.col("secret_doc"), "left")
+    longest = max(docs.columns, key=len)  # names that no column of docs has
+    found = secrets.groupBy(F.col("doc_id").alias(f"{longest}_id")).agg(F.array_join(longest_first["pattern"], "|").alias(f"{longest}_values"))
+    text = F.regexp_replace("text", F.col(f"{longest}_values"), F.lit(mark.replace("\\", "\\\\").replace("$", "\\$")))
+    joined = docs.join(found, F.col("doc_id") == F.col(f"{longest}_id"), "left")
     return joined.withColumn("text", F.coalesce(text, "text")).select(*docs.columns)
