@@ -17,7 +17,9 @@ from seizureflow.llm.jobs import TOXIC, read, tokenizer_model
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold."""
     model = toxicity.fit(docs, read(spark, folder, "labels"))
-    return toxicity.score_texts(docs, model, tuple(docs.columns)).where(F.col("score") < TOXIC).select(*docs.columns)
+    own = {c: c if c == "text" else f"own_{c}" for c in docs.columns}  # scores come as columns that docs may have too
+    scored = toxicity.score_texts(docs.select(*(F.col(c).alias(name) for c, name in own.items())), model, tuple(own.values()))
+    return scored.where(F.col("score") < TOXIC).select(*(F.col(name).alias(c) for c, name in own.items()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
