@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from seizureflow.llm import text as tx
 from seizureflow.session import work_dir
 
 
@@ -54,7 +55,7 @@ def with_slot(rows: DataFrame) -> DataFrame:
 
 
 def named_by(ids: DataFrame) -> Callable[[Iterator[pa.RecordBatch], bool], Iterator[pa.RecordBatch]]:
-    """A filter for the batches of `with_slot`: rows whose doc_id may be among ids, or surely is not.
+    """A filter for batches of texts from `with_slot`: rows whose doc_id may be among ids, or surely is not.
 
     It spares a join the rows that it wouldn't match, texts above all. With more ids than the map has
     bits it spares few, and the join takes them as it would have anyway.
@@ -66,7 +67,7 @@ def named_by(ids: DataFrame) -> Callable[[Iterator[pa.RecordBatch], bool], Itera
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
 
     def keep(batches: Iterator[pa.RecordBatch], named: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tx.pieces(batches):
             slot = batch.column("slot").to_numpy()
             yield batch.filter(pa.array((bits[slot >> 5] >> (slot & 31) & 1 == 1) == named)).drop_columns(["slot"])
     return keep

@@ -233,5 +233,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, part: int = 100) -> DataF
     touched = named_by(spans)
     result = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     cut = with_slot(docs).mapInArrow(lambda batches: touched(batches, True), docs.schema).join(spans, "doc_id", "left")
-    whole = with_slot(docs).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
-    return cut.mapInArrow(_remove, result).union(whole.mapInArrow(lambda batches: _remove(touched(batches, False)), result))
+    text = F.coalesce("text", F.lit(""))
+    whole = with_slot(docs).mapInArrow(lambda batches: touched(batches, False), docs.schema).select(
+        "doc_id", F.octet_length(text).cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"), F.sha2(text, 256), text)
+    return cut.mapInArrow(_remove, result).union(whole)
