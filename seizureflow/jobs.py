@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seizureflow import schemas
 from seizureflow.operators import adjust, inout, origins, quality, quantities, records, routes
-from seizureflow.plans import analysis, corrections, delivery, report, tracing
+from seizureflow.plans import analysis, chains, corrections, delivery, history, report, summaries, tracing, weights
 from seizureflow.plans.report import build_report
 from seizureflow.scope import DEFAULT_SCOPE, LE, TRADE, Scope
 from seizureflow.session import output_dir, work_dir
 from seizureflow.sinks import files, tables as published
 from seizureflow.sources.landing import load_seizure_tables as land_tables
-from seizureflow.sources.tables import load_tables, read_changes, read_exemption_proposals, read_table
+from seizureflow.sources.tables import CHANGES_FILE, load_tables, read_changes, read_exemption_proposals, read_table
 
 # Share-size cutoff used by the threshold reports when none is given (kg of RIE).
 DEFAULT_SIZE_MIN = 50.0
@@ -331,6 +331,16 @@ def trade_report_exempt_check(spark: SparkSession, location: str) -> DataFrame:
     return tracing.exempt_transit_check(load_tables(spark, location), read_exemption_proposals(spark, location))
 
 
+def release_history(spark: SparkSession, location: str) -> DataFrame:
+    """What each yearly release of the law-enforcement report showed, from the records as they stood then."""
+    return history.release_history(load_tables(spark, location), read_changes(spark, location))
+
+
+def country_reports(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Write each country's yearly figures as files of its own; a profile of every country."""
+    return summaries.country_reports(spark, load_tables(spark, location), folder or output_dir(spark))
+
+
 def threshold_sweep(spark: SparkSession, location: str) -> DataFrame:
     """Law-enforcement reports for cutoffs 0, 10, 50, 100 and 500, stacked, in one pass."""
     return report.threshold_sweep(load_tables(spark, location))
@@ -365,6 +375,24 @@ def weight_model_fit(spark: SparkSession, location: str) -> DataFrame:
     return analysis.weight_model_fit(t.seizures, t.weight_model, DEFAULT_SCOPE)
 
 
+def weight_model_selection(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Compare powers for the weight model, store the likeliest models, return the comparison."""
+    t = load_tables(spark, location)
+    comparison, models = weights.select_weight_model(spark, t.seizures, t.weight_model)
+    models.write.mode("overwrite").parquet(f"{folder or output_dir(spark)}/weight_model.parquet")
+    return comparison
+
+
+def seizure_summary(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Store and return the summary tables: seizures, weights and their estimated part by year and country."""
+    return summaries.write_summary(spark, summaries.seizure_summary(load_tables(spark, location)), folder or output_dir(spark))
+
+
+def recurring_routes(spark: SparkSession, location: str, min_share: float = 0.0005) -> DataFrame:
+    """Sets of countries that recur together on seizures, with their weight and lift."""
+    return chains.recurring_routes(load_tables(spark, location), min_share)
+
+
 def country_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Countries grouped by their in/out profile in the threshold report (k-means)."""
     run = build_report(load_tables(spark, location), size_min=DEFAULT_SIZE_MIN)
@@ -491,3 +519,11 @@ def streaming_le_report(spark: SparkSession, location: str, folder: str | None =
     sources = {name: _table_source(location, name) for name in STREAMED}
     return stream_le_report(spark, sources, load_tables(spark, location), f"{out}/landed",
                             f"{out}/report", f"{out}/checkpoint", state_dir=f"{out}/state")
+
+
+def streaming_corrected_totals(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Stream corrections and withdrawals and keep in and out totals per country and year current."""
+    from seizureflow.streaming.corrections import stream_corrected_totals
+
+    return stream_corrected_totals(spark, (location.rstrip("/"), CHANGES_FILE), load_tables(spark, location),
+                                   folder or work_dir(spark, "stream-corrections"))

@@ -83,7 +83,7 @@ def _share_terms(kind: str, kind_rie: Column, size_min: float) -> tuple[Column,
 
 
 def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[float, ...] = (0.0,),
-               scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+               scope: Scope = DEFAULT_SCOPE, version: tuple[str, ...] = ()) -> DataFrame:
     """One row per (eligible seizure, country) with the country's roles and deduction candidates.
 
     Columns: the seizure's id, country_id, the seizure columns, role flags
@@ -94,8 +94,12 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
     raw_cnt_i, wkd_red_i, wkd_sz_i and wkd_cnt_i. Several cutoffs share one
     pass over the data. The facts do not depend on the accounting mode;
     `contributions` reads them for one mode or both.
+
+    ``eligible`` and the seizures table may hold several versions of a
+    seizure, told apart by the columns ``version``. Each version then has
+    its own rows, from its own values and the seizure's link rows.
     """
-    seizure_cols = eligible.select("seizure_id", *SEIZURE_COLUMNS)
+    seizure_cols = eligible.select("seizure_id", *version, *SEIZURE_COLUMNS)
     # Hash partitioning the keyed rows by seizure id serves the join whether
     # Spark shuffles the seizures to match or broadcasts them, and lets the
     # aggregations and the window below run without another shuffle.
@@ -106,6 +110,11 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
                      .agg(F.count(F.lit(1)).alias("n"))
                      .join(seizure_cols, "seizure_id"))
     role = F.col("role")
+    if version:
+        # These two roles come from the record itself, so another version's country doesn't count.
+        for own in ("discoverer", "destination"):
+            column = "discovered_country_id" if own == "discoverer" else "destination_country_id"
+            distinct_rows = distinct_rows.filter((role != own) | F.col("country_id").eqNullSafe(F.col(column)))
 
     def has(name: str) -> Column:
         return F.max(role == name)
@@ -117,7 +126,7 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
             sums += [F.coalesce(F.sum(F.when(split, weight)), F.lit(0.0)).alias(f"{prefix}_red_{i}"),
                      F.coalesce(F.sum(F.when(split, count)), F.lit(0)).alias(f"{prefix}_sz_{i}"),
                      F.count(F.when(split, F.lit(1))).alias(f"{prefix}_cnt_{i}")]
-    pairs = distinct_rows.groupBy("seizure_id", "country_id").agg(
+    pairs = distinct_rows.groupBy("seizure_id", *version, "country_id").agg(
         # Seizure columns depend on the seizure alone, so any row's value will do.
         *[F.first(c).alias(c) for c in SEIZURE_COLUMNS],
         has("discoverer").alias("is_discoverer"), has("general").alias("is_general"),
@@ -129,7 +138,7 @@ def pair_facts(eligible: DataFrame, tables: SeizureTables, size_mins: tuple[floa
         *sums)
     # Seizure-wide flags: a window over the seizure id, which the rows are
     # already partitioned by, so it needs a sort but no shuffle.
-    seizure = Window.partitionBy("seizure_id")
+    seizure = Window.partitionBy("seizure_id", *version)
     return pairs.select(
         "*",
         F.max(F.col("n_raw") > 0).over(seizure).alias("has_raw"),
@@ -187,19 +196,20 @@ def _mode_columns(mode: str, n_cutoffs: int, prefix: str = "") -> tuple[Column,
     return present, cols
 
 
-def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1) -> DataFrame:
+def contributions(pairs: DataFrame, mode: str = LE, n_cutoffs: int = 1, carry: tuple[str, ...] = ()) -> DataFrame:
     """What each (seizure, country) pair adds to its country's cell in the seizure's year.
 
     A pair on the route adds the seizure once to out; the discoverer adds
     it to in; an exclusive split origin adds its deductions, each taken as
     often as the seizure lists mismatched origin rows for it. Pairs that
     add nothing but presence (a destination in law-enforcement mode) keep
-    a zero row so that their country is part of the grid.
+    a zero row so that their country is part of the grid. ``carry`` names
+    further columns of ``pairs`` to keep.
     """
     is_in, in_cols = _in_columns()
     present, cols = _mode_columns(mode, n_cutoffs)
     return pairs.filter(present | is_in).select(
-        "country_id", F.col("seizure_year").alias("year"), *in_cols, *cols)
+        "country_id", F.col("seizure_year").alias("year"), *carry, *in_cols, *cols)
 
 
 def seizure_contributions(pairs: DataFrame, mode: str = LE, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seizureflow import schemas
 
 TABLE_NAMES = tuple(schemas.INPUTS)
+CHANGES_FILE = "seizure_changes.parquet"
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,12 @@ def load_tables(spark: SparkSession, location: str, fmt: str = "parquet",
 
 def read_changes(spark: SparkSession, location: str) -> DataFrame:
     """Later changes to seizure records, with NaN weights read as NULL."""
-    rows = spark.read.schema(schemas.CHANGES).parquet(f"{location.rstrip('/')}/seizure_changes.parquet")
-    return rows.replace(float("nan"), None, ["raw_weight", "worked_weight"])
+    return normalize_changes(spark.read.schema(schemas.CHANGES).parquet(f"{location.rstrip('/')}/{CHANGES_FILE}"))
+
+
+def normalize_changes(changes: DataFrame) -> DataFrame:
+    """Changes with NaN weights read as NULL."""
+    return changes.replace(float("nan"), None, ["raw_weight", "worked_weight"])
 
 
 def read_exemption_proposals(spark: SparkSession, location: str) -> DataFrame:
