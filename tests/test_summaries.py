@@ -178,9 +178,9 @@ def test_chosen_power_is_the_likeliest_fit(spark, location, scratch_dir):
 def test_streamed_corrections_in_any_order_and_after_a_stop(spark, data_dir, scratch_dir):
     location = os.path.join(data_dir, "sf0.001")
     t, changes = load_tables(spark, location), read_changes(spark, location)
-    after = build_report(t.replace(seizures=corrections.corrected_seizures(t.seizures, corrections.latest_changes(changes))), mode=LE)
-    used = lambda run: {k: v for k, v in cells(run.grid, "country_id", "year").items() if v[0] or v[1]}
-    expected = dict.fromkeys(used(build_report(t, mode=LE)), [0, 0, 0.0, 0.0]) | used(after)
+    used = lambda records: {k: v for k, v in cells(build_report(t.replace(seizures=records)).grid, "country_id", "year").items() if v[0] or v[1]}
+    after = used(corrections.corrected_seizures(t.seizures, corrections.latest_changes(changes)))
+    expected = dict.fromkeys(used(t.seizures), [0, 0, 0.0, 0.0]) | after
     inbox = f"{scratch_dir}/inbox"
     run = lambda: stream_corrected_totals(spark, inbox, t, f"{scratch_dir}/run", max_files_per_trigger=1)
     changes.filter("revision > 1").coalesce(1).write.parquet(inbox)
@@ -188,5 +188,5 @@ def test_streamed_corrections_in_any_order_and_after_a_stop(spark, data_dir, scr
     changes.coalesce(1).write.mode("append").parquet(inbox)  # older revisions later, and the same ones again
     found = cells(run(), "country_id", "year")
     assert_cells(found, expected)
-    assert all(v == [0, 0, 0.0, 0.0] for k, v in found.items() if k not in used(after))
+    assert all(v == [0, 0, 0.0, 0.0] for k, v in found.items() if k not in after)
     assert_cells(cells(run(), "country_id", "year"), expected)
