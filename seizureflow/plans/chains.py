@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seizureflow.operators.facts import seizure_contributions
 from seizureflow.plans.report import build_report
 from seizureflow.scope import DEFAULT_SCOPE, TRADE, Scope
+from seizureflow.session import work_dir
 from seizureflow.sources.tables import SeizureTables
 
 CHAINS = "countries ARRAY<INT>, sz BIGINT, wt DOUBLE, lift DOUBLE"
@@ -23,14 +24,19 @@ def recurring_routes(tables: SeizureTables, min_share: float = 0.0005, scope: Sc
     sets; their weights are then summed over distinct country lists, each
     read once however many seizures share it.
     """
+    spark = tables.seizures.sparkSession
     run = build_report(tables, scope, TRADE)
     seizures = run.eligible.count()
     named = seizure_contributions(run.pairs, TRADE).groupBy("seizure_id").agg(
         F.array_sort(F.collect_set("country_id")).alias("countries"), F.first("wt").alias("wt"))
+    # Read by every pass of the search, so it is stored once.
+    path = work_dir(spark, "country-lists")
+    named.write.parquet(path)
+    named = spark.read.schema(named.schema).parquet(path)
     lists = named.groupBy("countries").agg(F.count(F.lit(1)).alias("n"), F.sum("wt").alias("wt"))
     listed = named.count()
     if not listed:
-        return tables.seizures.sparkSession.createDataFrame([], CHAINS)
+        return spark.createDataFrame([], CHAINS)
     # Rounding must not lose a set that is exactly frequent enough, so the search asks for a little less.
     support = min(1.0, min_share * seizures / listed * (1 - 1e-9))
     found = FPGrowth(itemsCol="countries", minSupport=support).fit(named.select("countries")).freqItemsets
