@@ -63,7 +63,8 @@ def release_history(tables: SeizureTables, changes: DataFrame, scope: Scope = DE
     last = entered.agg(F.max("year")).first()[0] or 0
     versions = record_versions(tables.seizures, changes, last)
     eligible = quantities.eligible_seizures(versions, tables.weight_model, scope)
-    pairs = facts.pair_facts(eligible, tables.replace(seizures=versions), (0.0,), scope, version=SPAN)
+    pairs = facts.pair_facts(eligible, tables.replace(seizures=versions), (0.0,), scope, version=SPAN,
+                             rows=facts.count_keyed_rows(tables))
     weight, count = adjust.reduce_totals("{}_0")
     parts = facts.contributions(pairs, LE, carry=SPAN).select(
         "country_id", "year", *SPAN, "sz_in", (F.col("sz_out") - count).cast("bigint").alias("sz_out"),

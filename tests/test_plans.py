@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 
 from seizureflow import jobs
+from seizureflow.operators import facts
 from seizureflow.plans import analysis, report, tracing
 from seizureflow.sources.tables import load_tables
 
@@ -87,3 +88,14 @@ def test_report_plans_are_single_pass(large_plans, data_dir, name):
     # The seizures feed the eligible side of the join, the per-seizure rows and the year set.
     assert scans.pop("seizures") <= 3
     assert set(scans.values()) == {1}, scans
+
+
+def test_tasks_grow_in_number_not_in_size(large_plans, data_dir, monkeypatch):
+    tables = load_tables(large_plans, os.path.join(data_dir, "sf0.001"))
+    rows = facts.count_keyed_rows(tables)
+    assert rows >= facts.keyed_rows(tables).count() > 0
+    monkeypatch.setattr(facts, "TASK_ROWS", rows // 20)
+    plan = plan_of(report.le_report(tables))
+    # Both sides of the join on the seizure id.
+    tasks = [int(n) for n in re.findall(r"Exchange hashpartitioning\(seizure_id#\d+L?, (\d+)\)", plan)]
+    assert len(tasks) == 2 and set(tasks) <= {20, 21}, tasks
