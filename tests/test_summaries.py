@@ -141,6 +141,13 @@ def test_recurring_routes_equal_counting_all_sets(tables, min_share):
     assert_cells(found, expected)
 
 
+def test_search_for_recurring_routes_merges_equal_lists(spark):
+    lists = spark.createDataFrame([([], [1, 2, 3], 5, 1.0), ([], [2, 3], 7, 2.0), ([1], [3], 1, 4.0), ([], [], 9, 8.0)],
+                                  "countries array<int>, later array<int>, sz long, wt double")
+    found = {(tuple(r.countries), tuple(r.later)): (r.sz, r.wt) for r in chains._grown(lists).collect()}
+    assert found == {((1,), (2, 3)): (5, 1.0), ((2,), (3,)): (12, 3.0), ((3,), ()): (12, 3.0), ((1, 3), ()): (1, 4.0)}
+
+
 def test_no_seizures_give_empty_results(spark, scratch_dir):
     empty = tables_from_rows(spark, {"weight_model": fx.WEIGHT_MODEL})
     no_changes = spark.createDataFrame([], schemas.CHANGES)
