@@ -85,6 +85,25 @@ def test_sentencepiece_round_trip_and_parity(docs, texts):
     assert {r.doc_id: r.text for r in sentencepieces.decode_documents(encoded, path).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_every_encoding_is_compared(docs):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    assert {r.agrees for r in sentencepieces.encode_documents(docs, path).collect()} == {True}
+
+    class Other(sentencepiece.SentencePieceProcessor):
+        """Made up for the test: reads one word as another."""
+
+        def encode(self, text):
+            return super().encode(text.replace("elephant", "rhino"))
+
+    with open(path, "rb") as file:
+        encoder = sentencepieces.build_encoder(file.read())
+    texts, broken = [*["one word"] * 60, "one elephant ", "  word", ""], set()
+    same = sentencepieces.encode_texts(encoder, Other(model_file=path), texts, {}, broken)[1]
+    assert broken == {" elephant"} and same == [*[True] * 60, False, True, True]
+
+
 def test_toxicity_on_held_out_rows(spark):
     r = random.Random(1)
     rows = [(i, words(r, 80) + (" vile" * 2 + " " + words(r, 5) + " wretchedly" if i % 5 == 0 else ""), "x") for i in range(600)]  # made-up insults
