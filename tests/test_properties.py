@@ -44,6 +44,11 @@ SCHEMAS = {
 }
 SCHEMAS["worked_origins"] = SCHEMAS["raw_origins"]
 SCHEMAS["export_countries"] = SCHEMAS["general_origins"]
+# The reference SQL's views need these two; the reports don't read them, so they stay empty.
+SCHEMAS["exemption_proposals"] = SCHEMAS["transit_exemptions"]
+SCHEMAS["seizure_changes"] = pa.schema([
+    ("seizure_id", pa.int64()), ("revision", pa.int32()), ("withdrawn", pa.bool_()), ("revised_at", pa.timestamp("us")),
+    *[SCHEMAS["seizures"].field(i) for i in range(1, 9)]])
 
 country = st.sampled_from(COUNTRY_IDS + [999])
 maybe_country = st.one_of(st.none(), country)
@@ -80,7 +85,7 @@ def tables(draw):
 def write(rows: dict[str, list]) -> str:
     folder = tempfile.mkdtemp(prefix="seizureflow-props-")
     for name, schema in SCHEMAS.items():
-        columns = list(zip(*rows[name])) if rows[name] else [[] for _ in schema]
+        columns = list(zip(*rows[name])) if rows.get(name) else [[] for _ in schema]
         table = pa.table({f.name: pa.array(list(col), type=f.type) for f, col in zip(schema, columns)},
                          schema=schema)
         # Without column statistics: DuckDB folds isnan() to false from min/max
