@@ -10,7 +10,7 @@ import re
 import numpy as np
 import pytest
 
-from seizureflow.llm import (decontamination, jaccard, neighbours, pages, resampling, secrets, sentencepieces, substrings,
+from seizureflow.llm import (decontamination, graph, jaccard, neighbours, pages, resampling, secrets, sentencepieces, substrings,
                              toxicity, urls)
 
 SCHEMA = "doc_id long, text string, score string"  # a further column whose name operators use themselves
@@ -306,6 +306,19 @@ def test_resampling_prefers_the_target(spark):
     assert sorted(x.id for x in resampling.largest(numbers, 800, "v", "id").collect()) == sorted(sorted(range(5000), key=lambda i: (-(i % 7), i))[:800])
 
 
+@pytest.mark.parametrize("bits", [graph.MAP_BITS, 64])
+def test_texts_named_by_ids_need_no_join_unless_places_are_shared(spark, monkeypatch, bits):
+    monkeypatch.setattr(graph, "MAP_BITS", bits)
+    rows = [(i // 2, f"text {i}") for i in range(200)] + [(None, "no id")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 100, 3), 3, 5000, None]], "doc_id long")
+    sure, unsure = graph.split_named(frame, ids)
+    # a missing id stands on both sides
+    assert (unsure.count() == 1) == (bits > 64)
+    found = sure.union(unsure.join(ids, "doc_id", "left_semi")).collect()
+    assert sorted(map(tuple, found)) == [x for x in rows if x[0] is not None and x[0] % 3 == 0]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     ids = empty.select("doc_id")
