@@ -15,8 +15,10 @@ import pytest
 
 from seizureflow import jobs
 from seizureflow.operators import facts
-from seizureflow.plans import analysis, report, tracing
+from seizureflow.plans import analysis, incremental, report, tracing
+from seizureflow.scope import DEFAULT_SCOPE
 from seizureflow.sources.tables import load_tables
+from seizureflow.streaming import corrections
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapCoGroupsInPandas", "AggregateInPandas", "WindowInPandas")
@@ -99,3 +101,17 @@ def test_tasks_grow_in_number_not_in_size(large_plans, data_dir, monkeypatch):
     # Both sides of the join on the seizure id.
     tasks = [int(n) for n in re.findall(r"Exchange hashpartitioning\(seizure_id#\d+L?, (\d+)\)", plan)]
     assert len(tasks) == 2 and set(tasks) <= {20, 21}, tasks
+
+
+UPDATES = {
+    "report cells": lambda tables: incremental.cells_and_years(tables, DEFAULT_SCOPE, 1)[0],
+    "corrected totals": lambda tables: corrections.signed_totals(tables, DEFAULT_SCOPE, 1),
+}
+
+
+@pytest.mark.parametrize("name", UPDATES)
+def test_tasks_of_updates_grow_in_number_too(large_plans, data_dir, monkeypatch, name):
+    tables = load_tables(large_plans, os.path.join(data_dir, "sf0.001"))
+    monkeypatch.setattr(facts, "TASK_ROWS", facts.count_keyed_rows(tables) // 20)
+    tasks = [int(n) for n in re.findall(r"Exchange hashpartitioning\(seizure_id#\d+L?, (\d+)\)", plan_of(UPDATES[name](tables)))]
+    assert len(tasks) == 2 and set(tasks) <= {20, 21}, tasks
